@@ -6,16 +6,21 @@ derived columns (sex flag, age, amyloid status, ratios, burden level) are added;
 site and NfL eligibility filters apply; scores are capped, timed tests inverted,
 the cvf..cdt block z-scored over the eligible rows and the domain composites formed;
 finally whole-row duplicates and incomplete rows are dropped.
+
+Everything is narrow column arithmetic except the two equi-joins on ``id`` and one
+global mean/SD aggregate (a single row, broadcast back), so the plan scales with the
+subject tables and keeps whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brainframe import schemas
 from brainframe.functions import columns as C
 from brainframe.operators import cleaning, stats
+from brainframe.session import cut_lineage, output_dir
 from brainframe.sources import read_table
 
 # Site kept by the study and the NfL eligibility limit.
@@ -40,6 +45,7 @@ DOMAINS = {
     "ef": ["tmtb", "vst3"],
     "vs": ["cdt", "vrc"],
 }
+# Burden levels in their coded order (0, 1, 2).
 BURDEN_LEVELS = ["Mild", "Moderate", "Advanced"]
 
 COHORT_COLUMNS = [
@@ -50,12 +56,23 @@ COHORT_COLUMNS = [
 ]
 
 
-def burden_band(c) -> "F.Column":
+def burden_band(c) -> Column:
     """Vascular burden count to level: above 1 Advanced, 1 Moderate, 0 Mild."""
     c = C.col_(c)
     return C.band(c, [(c > 1, "Advanced"), (c == 1, "Moderate"), (c == 0, "Mild")])
 
 
+def burden_code(c) -> Column:
+    """Burden level to its code: Mild 0, Moderate 1, Advanced 2."""
+    return F.array_position(F.array(*[F.lit(v) for v in BURDEN_LEVELS]), C.col_(c)).cast("int") - 1
+
+
+def standardized_scores() -> list[str]:
+    """The positional block cvf..cdt of the cognition sheet, z-scored in the cohort."""
+    scores = schemas.COGNITION_SCORES
+    return scores[scores.index("cvf"):scores.index("cdt") + 1]
+
+
 def clean_cognition(cognition: DataFrame) -> DataFrame:
     scores = schemas.COGNITION_SCORES
     out = cleaning.sentinel_to_null(cognition, scores, 0)
@@ -67,9 +84,14 @@ def scale_volumes(volumes: DataFrame) -> DataFrame:
     return out.drop("vscale")
 
 
-def build_cohort(demographics: DataFrame, volumes: DataFrame, cognition: DataFrame) -> DataFrame:
-    """The 27-column analytic cohort (see module docstring for the order of steps)."""
-    cog = clean_cognition(cognition)
+def assemble_cohort(demographics: DataFrame, volumes: DataFrame, cognition: DataFrame,
+                    cleaned_cognition: bool = False) -> DataFrame:
+    """The 27-column analytic cohort (see the module docstring for the order of steps).
+
+    ``cleaned_cognition`` says the scores already had their zeros turned into NULL
+    and empty rows removed (as the imputed sheet has).
+    """
+    cog = cognition if cleaned_cognition else clean_cognition(cognition)
     vol = scale_volumes(volumes)
     # Left joins on id; repeated ids pair every way, as a relational join does.
     joined = demographics.join(vol, on="id", how="left").join(cog, on="id", how="left")
@@ -83,8 +105,7 @@ def build_cohort(demographics: DataFrame, volumes: DataFrame, cognition: DataFra
     })
     eligible = derived.filter((F.col("location") == F.lit(SITE)) & (F.col("nfl") <= F.lit(NFL_MAX)))
     capped = cleaning.reciprocal(cleaning.cap(eligible, SCORE_CAPS), TIMED_TESTS)
-    block = schemas.COGNITION_SCORES[schemas.COGNITION_SCORES.index("cvf"):]
-    scaled = stats.standardize(capped, block)
+    scaled = stats.standardize(capped, standardized_scores())
     with_domains = cleaning.composite(scaled, DOMAINS)
     return cleaning.complete_cases(with_domains.select(*COHORT_COLUMNS).distinct())
 
@@ -95,11 +116,107 @@ def read_cohort_inputs(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "cognition"))
 
 
-def cohort_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_cohort(*read_cohort_inputs(spark, tables_dir))
-
-
-def write_cohort(cohort: DataFrame, path: str) -> DataFrame:
-    """Write the cohort for the later statistics jobs and return the stored copy."""
-    cohort.write.mode("overwrite").parquet(path)
-    return cohort.sparkSession.read.parquet(path)
+def cohort_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort as a lazy plan over the three subject tables."""
+    return assemble_cohort(*read_cohort_inputs(spark, tables_dir))
+
+
+def cohort_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort for the statistics jobs, checkpointed to the shared folder.
+
+    Later jobs expand the cohort many times (markers, models, replicates); the
+    reliable checkpoint cuts the lineage so a lost executor re-reads the stored
+    cohort instead of re-running the cleaning chain.
+    """
+    return cut_lineage(cohort_frame(spark, tables_dir))
+
+
+def write_result(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a result table under the session's output folder and return the stored copy."""
+    path = output_dir(df.sparkSession, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def build_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean and join the subject sheets into the analytic cohort and write it."""
+    return write_result(cohort_frame(spark, tables_dir), "cohort")
+
+
+# The cohort as one SQL statement over the three subject tables.
+BUILD_COHORT_SQL = """
+WITH cog AS (
+  SELECT id,
+    nullif(mmse, 0) AS mmse, nullif(moca, 0) AS moca, nullif(cvf, 0) AS cvf, nullif(vrdr, 0) AS vrdr,
+    nullif(vrc, 0) AS vrc, nullif(vst1, 0) AS vst1, nullif(vst2, 0) AS vst2, nullif(vst3, 0) AS vst3,
+    nullif(tmta, 0) AS tmta, nullif(tmtb, 0) AS tmtb, nullif(bnt, 0) AS bnt, nullif(avltdr, 0) AS avltdr,
+    nullif(cdt, 0) AS cdt
+  FROM cognition
+), cog_kept AS (
+  SELECT * FROM cog
+  WHERE id IS NULL OR coalesce(mmse, moca, cvf, vrdr, vrc, vst1, vst2, vst3, tmta, tmtb, bnt, avltdr, cdt) IS NOT NULL
+), vol AS (
+  SELECT id, gmv * vscale AS gmv, wmv * vscale AS wmv, csfv * vscale AS csfv, icv * vscale AS icv,
+         wmh * vscale AS wmhv
+  FROM volumes
+), joined AS (
+  SELECT d.*, v.gmv, v.wmv, v.csfv, v.icv, v.wmhv,
+         c.mmse, c.moca, c.cvf, c.vrdr, c.vrc, c.vst1, c.vst2, c.vst3, c.tmta, c.tmtb, c.bnt, c.avltdr, c.cdt
+  FROM demographics d LEFT JOIN vol v ON d.id = v.id LEFT JOIN cog_kept c ON d.id = c.id
+), derived AS (
+  SELECT id,
+    datediff('day',
+      coalesce(try_strptime(date_birth, '%Y-%m-%d'), try_strptime(date_birth, '%Y/%m/%d'))::DATE,
+      coalesce(try_strptime(date_mri, '%Y-%m-%d'), try_strptime(date_mri, '%Y/%m/%d'))::DATE) / 365.0 AS age,
+    CASE WHEN sex IS NULL THEN NULL WHEN sex = 'M' THEN 1 ELSE 0 END AS sex,
+    education,
+    CASE WHEN vascular_burden > 1 THEN 'Advanced' WHEN vascular_burden = 1 THEN 'Moderate'
+         WHEN vascular_burden = 0 THEN 'Mild' END AS csvd_level,
+    hypertension, diabetes, gmv, wmv, csfv, icv, wmhv, abeta42, abeta40,
+    CASE WHEN abeta40 = 0 THEN NULL ELSE abeta42 / abeta40 END AS abeta_ratio,
+    ptau181,
+    CASE WHEN abeta42 = 0 THEN NULL ELSE ptau181 / abeta42 END AS ptau_ratio,
+    nfl, gfap,
+    CASE WHEN abeta42 IS NULL THEN NULL WHEN abeta42 >= 5.13 THEN 1 ELSE 0 END AS abeta_status,
+    mmse, moca, cvf,
+    CASE WHEN vrdr > 14 THEN 14 ELSE vrdr END AS vrdr,
+    CASE WHEN vrc > 14 THEN 14 ELSE vrc END AS vrc,
+    1.0 / nullif(CASE WHEN vst1 > 60 THEN 60 ELSE vst1 END, 0) AS vst1,
+    1.0 / nullif(CASE WHEN vst2 > 90 THEN 90 ELSE vst2 END, 0) AS vst2,
+    1.0 / nullif(CASE WHEN vst3 > 120 THEN 120 ELSE vst3 END, 0) AS vst3,
+    1.0 / nullif(CASE WHEN tmta > 360 THEN 360 ELSE tmta END, 0) AS tmta,
+    1.0 / nullif(CASE WHEN tmtb > 720 THEN 720 ELSE tmtb END, 0) AS tmtb,
+    CASE WHEN bnt > 60 THEN 60 ELSE bnt END AS bnt,
+    CASE WHEN avltdr > 24 THEN 24 ELSE avltdr END AS avltdr,
+    cdt
+  FROM joined
+  WHERE location = 'GULOU' AND nfl <= 179
+), z AS (
+  SELECT d.* REPLACE (
+    (cvf - s.m_cvf) / nullif(s.s_cvf, 0) AS cvf, (vrdr - s.m_vrdr) / nullif(s.s_vrdr, 0) AS vrdr,
+    (vrc - s.m_vrc) / nullif(s.s_vrc, 0) AS vrc, (vst1 - s.m_vst1) / nullif(s.s_vst1, 0) AS vst1,
+    (vst2 - s.m_vst2) / nullif(s.s_vst2, 0) AS vst2, (vst3 - s.m_vst3) / nullif(s.s_vst3, 0) AS vst3,
+    (tmta - s.m_tmta) / nullif(s.s_tmta, 0) AS tmta, (tmtb - s.m_tmtb) / nullif(s.s_tmtb, 0) AS tmtb,
+    (bnt - s.m_bnt) / nullif(s.s_bnt, 0) AS bnt, (avltdr - s.m_avltdr) / nullif(s.s_avltdr, 0) AS avltdr,
+    (cdt - s.m_cdt) / nullif(s.s_cdt, 0) AS cdt)
+  FROM derived d CROSS JOIN (
+    SELECT avg(cvf) m_cvf, stddev_samp(cvf) s_cvf, avg(vrdr) m_vrdr, stddev_samp(vrdr) s_vrdr,
+           avg(vrc) m_vrc, stddev_samp(vrc) s_vrc, avg(vst1) m_vst1, stddev_samp(vst1) s_vst1,
+           avg(vst2) m_vst2, stddev_samp(vst2) s_vst2, avg(vst3) m_vst3, stddev_samp(vst3) s_vst3,
+           avg(tmta) m_tmta, stddev_samp(tmta) s_tmta, avg(tmtb) m_tmtb, stddev_samp(tmtb) s_tmtb,
+           avg(bnt) m_bnt, stddev_samp(bnt) s_bnt, avg(avltdr) m_avltdr, stddev_samp(avltdr) s_avltdr,
+           avg(cdt) m_cdt, stddev_samp(cdt) s_cdt
+    FROM derived) s
+), final AS (
+  SELECT DISTINCT id, age, sex, education, csvd_level, hypertension, diabetes, gmv, wmv, csfv, icv, wmhv,
+    abeta42, abeta40, abeta_ratio, ptau181, ptau_ratio, nfl, gfap, abeta_status, mmse, moca,
+    (avltdr + vrdr) / 2 AS em, (tmta + vst1 + vst2) / 3 AS isp, (bnt + cvf) / 2 AS lf,
+    (tmtb + vst3) / 2 AS ef, (cdt + vrc) / 2 AS vs
+  FROM z
+)
+SELECT * FROM final
+WHERE COLUMNS(*) IS NOT NULL
+"""

@@ -1,4 +1,4 @@
-"""Session helpers: a tuned SparkSession and the shared work folder."""
+"""Session helpers: a tuned SparkSession and the shared work and output folders."""
 
 from __future__ import annotations
 
@@ -6,12 +6,19 @@ import posixpath
 
 from pyspark.sql import SparkSession
 
+# Session setting that names where jobs write their result tables. When unset,
+# results go under the cluster's checkpoint folder.
+OUTPUT_DIR_CONF = "spark.brainframe.outputDir"
 
-def build_session(master: str | None = None, app: str = "brainframe", shuffle_partitions: int | None = None):
+
+def build_session(master: str | None = None, app: str = "brainframe", shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with AQE on and the UI off.
 
     On a cluster, leave ``master`` and ``shuffle_partitions`` unset so the cluster's
-    settings apply; AQE coalesces small shuffle partitions and splits skewed ones.
+    settings apply; AQE coalesces small shuffle partitions, splits skewed ones and
+    turns a sort-merge join into a broadcast join when a side proves small at run time.
+    ``checkpoint_dir`` is applied only when the session has none.
     """
     builder = (
         SparkSession.builder.appName(app)
@@ -27,19 +34,55 @@ def build_session(master: str | None = None, app: str = "brainframe", shuffle_pa
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
-
+    spark = builder.getOrCreate()
+    if checkpoint_dir and not checkpoint_location(spark):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    return spark
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint directory.
 
-    Intermediate tables, stream checkpoints and lineage cuts live here. The location
-    comes from ``spark.checkpoint.dir``; a job refuses to run without it rather than
-    fall back to a machine-local folder that other executors cannot see.
-    """
+def checkpoint_location(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``, if any."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return posixpath.join(base, *parts) if parts else base
+        base = spark.sparkContext.getCheckpointDir()
+    return base or None
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for intermediate tables and stream checkpoints.
+
+    It lies under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
+    else under the session's warehouse folder (``spark.sql.warehouse.dir``); both are
+    settings of the cluster, never a machine-local temporary folder.
+    """
+    base = checkpoint_location(spark)
+    if base:
+        return posixpath.join(base, "brainframe", *parts)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return posixpath.join(warehouse, "brainframe-work", *parts)
+
+
+def output_dir(spark: SparkSession, *parts: str) -> str:
+    """Where result tables are written: ``spark.brainframe.outputDir``, else the work folder."""
+    base = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if base:
+        return posixpath.join(base, *parts)
+    return work_dir(spark, "output", *parts)
+
+
+def cut_lineage(df):
+    """Reliable checkpoint into ``spark.checkpoint.dir`` when the cluster names one.
+
+    Without that setting the plan is returned as it is (it stays correct, only a lost
+    executor costs a recompute).
+    """
+    base = checkpoint_location(df.sparkSession)
+    if not base:
+        return df
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
