@@ -62,8 +62,9 @@ def fdr_adjust(df: DataFrame, p_cols: Sequence[str], by: Sequence[str], suffix:
     for c in p_cols:
         w_all = Window.partitionBy(*by)
         rank_w = Window.partitionBy(*by).orderBy(F.col(c).asc_nulls_last())
+        # A range frame takes tied p-values together, so ties share one adjusted value.
         rev_w = (Window.partitionBy(*by).orderBy(F.col(c).desc_nulls_first())
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
         m = F.count(F.col(c)).over(w_all)
         rank = F.row_number().over(rank_w)
         out = out.withColumn(f"__bh_{c}", F.col(c) * m / rank)
