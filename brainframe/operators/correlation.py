@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brainframe.functions.distributions import nan_to_null_col, normal_two_sided_p, t_two_sided_p
-from brainframe.operators.reshape import marker_pairs
 
 # Two-sided 95% normal quantile used for the correlation interval.
 Z_975 = 1.959964
@@ -27,33 +26,27 @@ def correlation_table(df: DataFrame, markers: Sequence[str], by: str, levels: Se
                       level_name: str = "burden_level") -> DataFrame:
     """Per unordered pair (list order) and level: n, r, z, t, p, df, r_low, r_high.
 
-    Every (pair, level) row exists, with n = 0 for an empty level; undefined values
-    are NULL, never infinite.
+    Each row is expanded to one row per marker pair (a narrow inline, no shuffle),
+    and a single grouped aggregation over (level, pair) takes the co-moments with the
+    numerically stable ``covar_samp``/``var_samp``; partial aggregation means only one
+    small row per task and group is shuffled. Every (pair, level) row exists, with
+    n = 0 for an empty level; undefined values are NULL, never infinite.
     """
     pairs = pair_list(markers)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, (a, b) in enumerate(pairs):
-        aggs.append(F.covar_samp(a, b).alias(f"c{i}"))
-    for j, m in enumerate(markers):
-        aggs.append(F.var_samp(m).alias(f"v{j}"))
-    per_level = df.groupBy(by).agg(*aggs)
-    index = {m: j for j, m in enumerate(markers)}
-    structs = [
-        F.struct(F.lit(a).alias("marker1"), F.lit(b).alias("marker2"),
-                 F.lit(i).alias("pair_pos"),
-                 F.col(f"c{i}").alias("cov"), F.col(f"v{index[a]}").alias("va"),
-                 F.col(f"v{index[b]}").alias("vb"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    long = per_level.select(F.col(by).alias(level_name), "n", F.inline(F.array(*structs)))
+    structs = [F.struct(F.lit(i).alias("pair_pos"), F.col(a).cast("double").alias("a"),
+                        F.col(b).cast("double").alias("b"))
+               for i, (a, b) in enumerate(pairs)]
+    long = df.select(F.col(by).alias(level_name), F.inline(F.array(*structs)))
+    stats = long.groupBy(level_name, "pair_pos").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("a", "b").alias("cov"),
+        F.var_samp("a").alias("va"), F.var_samp("b").alias("vb"))
+    spark = df.sparkSession
     # Every (pair, level) row appears even when the level has no rows; the grid is a
-    # fixed table of 120 x 3 rows, so broadcasting it is safe.
-    grid = F.broadcast(marker_pairs(df.sparkSession, markers, levels)
-                       .withColumnRenamed("burden_level", level_name).drop("pos1", "pos2"))
-    grid = grid.join(F.broadcast(df.sparkSession.createDataFrame(
-        [(a, b, i) for i, (a, b) in enumerate(pairs)], "marker1 string, marker2 string, pair_pos int")),
-        on=["marker1", "marker2"])
-    full = grid.join(long.drop("pair_pos"), on=["marker1", "marker2", level_name], how="left")
+    # fixed table of pairs x levels, so broadcasting it is safe.
+    grid = spark.createDataFrame(
+        [(a, b, i, lvl, k) for i, (a, b) in enumerate(pairs) for k, lvl in enumerate(levels)],
+        f"marker1 string, marker2 string, pair_pos int, {level_name} string, level_pos int")
+    full = F.broadcast(grid).join(stats, ["pair_pos", level_name], "left")
     return finish_correlations(full.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long")),
                                level_name)
 

@@ -121,14 +121,16 @@ def cohort_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assemble_cohort(*read_cohort_inputs(spark, tables_dir))
 
 
-def cohort_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cohort for the statistics jobs, checkpointed to the shared folder.
+def cohort_input(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """The cohort for the statistics jobs.
 
-    Later jobs expand the cohort many times (markers, models, replicates); the
-    reliable checkpoint cuts the lineage so a lost executor re-reads the stored
-    cohort instead of re-running the cleaning chain.
+    A job that expands the cohort many times (models, replicates) asks for
+    ``reused``: the reliable checkpoint then cuts the lineage, so a lost executor
+    re-reads the stored cohort instead of re-running the cleaning chain. A job that
+    reads it once keeps the plain plan and saves the extra write.
     """
-    return cut_lineage(cohort_frame(spark, tables_dir))
+    cohort = cohort_frame(spark, tables_dir)
+    return cut_lineage(cohort) if reused else cohort
 
 
 def write_result(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
