@@ -154,8 +154,8 @@ WHERE measure IN ('FA', 'MD')
 
 COLLECT_MEASURES_SQL = f"""
 SELECT 'tissue' AS family, 'volumes' AS subset, id::VARCHAR AS id, name, value
-FROM (UNPIVOT INCLUDE NULLS ({measurement.TISSUE_VOLUMES_SQL})
-      ON gmv, wmv, csfvvent, bv, gmvperi, gmvsub, csfv, icv INTO NAME name VALUE value)
+FROM ({measurement.TISSUE_VOLUMES_SQL}) AS t
+UNPIVOT INCLUDE NULLS (value FOR name IN (gmv, wmv, csfvvent, bv, gmvperi, gmvsub, csfv, icv))
 UNION ALL
 SELECT 'subcortical', 'structures', id::VARCHAR, label::VARCHAR, voxels::DOUBLE
 FROM ({measurement.SUBCORTICAL_LABEL_COUNTS_SQL})
