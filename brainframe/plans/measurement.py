@@ -47,14 +47,23 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str):
 # --- tissue volumes -------------------------------------------------------------------
 
 
-def tissue_volumes_of(voxels: DataFrame, grid: DataFrame) -> DataFrame:
-    """Grey, white, CSF, peripheral grey, ventricular CSF, subcortical grey, brain and
-    intracranial volumes (mm3) per subject with all three tissue grids."""
+def tissue_subjects(grid: DataFrame) -> DataFrame:
+    """(id, vs_pve_gm, vs_pve_wm, vs_pve_csf): voxel volumes of subjects with all three
+    tissue grids."""
     images = list(TISSUE_IMAGES.values())
     subjects = (grid.filter(F.col("image").isin(images)).groupBy("id")
                 .agg(*[F.max(F.when(F.col("image") == im, F.col("dx") * F.col("dy") * F.col("dz"))).alias(f"vs_{im}")
                        for im in images]))
-    subjects = subjects.dropna()
+    return subjects.dropna()
+
+
+TISSUE_SUMS = ["s_pve_gm", "s_pve_wm", "s_pve_csf", "s_peri", "s_vent"]
+
+
+def tissue_sums(voxels: DataFrame) -> DataFrame:
+    """(id, s_pve_gm, s_pve_wm, s_pve_csf, s_peri, s_vent): voxel sums of each tissue
+    fraction, of grey matter inside the periphery mask and of CSF inside the ventricles."""
+    images = list(TISSUE_IMAGES.values())
     tissue = voxels.filter(F.col("image").isin(images))
     totals = tissue.groupBy("id").agg(*[F.sum(F.when(F.col("image") == im, F.col("value"))).alias(f"s_{im}")
                                         for im in images])
@@ -64,7 +73,12 @@ def tissue_volumes_of(voxels: DataFrame, grid: DataFrame) -> DataFrame:
     vent = V.masked(csf, V.image(voxels, VENTRICLE_MASK, "m"), F.col("m") > 0)
     peri_sum = peri.groupBy("id").agg(F.sum("value").alias("s_peri"))
     vent_sum = vent.groupBy("id").agg(F.sum("value").alias("s_vent"))
-    j = subjects.join(totals, "id", "left").join(peri_sum, "id", "left").join(vent_sum, "id", "left")
+    return totals.join(peri_sum, "id", "full").join(vent_sum, "id", "full")
+
+
+def tissue_volumes_from(subjects: DataFrame, sums: DataFrame) -> DataFrame:
+    """Tissue volumes (mm3) from ``tissue_subjects`` rows and ``tissue_sums`` rows."""
+    j = subjects.join(sums, "id", "left")
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0.0))
@@ -80,6 +94,12 @@ def tissue_volumes_of(voxels: DataFrame, grid: DataFrame) -> DataFrame:
         (gmv + wmv + csfv).alias("icv"))
 
 
+def tissue_volumes_of(voxels: DataFrame, grid: DataFrame) -> DataFrame:
+    """Grey, white, CSF, peripheral grey, ventricular CSF, subcortical grey, brain and
+    intracranial volumes (mm3) per subject with all three tissue grids."""
+    return tissue_volumes_from(tissue_subjects(grid), tissue_sums(voxels))
+
+
 def source_key(tables_dir: str) -> str:
     """A short stable name for a set of input tables, to keep their results apart."""
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
