@@ -14,14 +14,17 @@ subject tables and keeps whole-stage code generation.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brainframe import schemas
 from brainframe.functions import columns as C
 from brainframe.operators import cleaning, stats
+from brainframe.operators.imputation import impute_chained
 from brainframe.session import cut_lineage, output_dir
-from brainframe.sources import read_table
+from brainframe.sources import cached_table, read_table
 
 # Site kept by the study and the NfL eligibility limit.
 SITE = "GULOU"
@@ -45,6 +48,9 @@ DOMAINS = {
     "ef": ["tmtb", "vst3"],
     "vs": ["cdt", "vrc"],
 }
+# Imputation chain: rounds over the score columns and the seed of its draws.
+IMPUTE_ITERATIONS = 3
+IMPUTE_SEED = 1234
 # Burden levels in their coded order (0, 1, 2).
 BURDEN_LEVELS = ["Mild", "Moderate", "Advanced"]
 
@@ -148,6 +154,32 @@ def build_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_result(cohort_frame(spark, tables_dir), "cohort")
 
 
+def imputed_cognition(cognition: DataFrame, iterations: int = IMPUTE_ITERATIONS, seed: int = IMPUTE_SEED,
+                      **forest) -> DataFrame:
+    """Cleaned cognition sheet (zeros as NULL, empty rows dropped) with every gap filled
+    by chained random-forest donor imputation over the score columns."""
+    return impute_chained(clean_cognition(cognition), schemas.COGNITION_SCORES, iterations=iterations,
+                          seed=seed, **forest)
+
+
+def impute_cognition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The imputed cognition sheet, computed once per input folder and then re-read
+    from its saved copy (imputation is the slowest step of the cohort)."""
+    path = output_dir(spark, "imputed_cognition", _source_key(tables_dir))
+    return cached_table(spark, path, lambda: imputed_cognition(read_table(spark, tables_dir, "cognition")))
+
+
+def build_cohort_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytic cohort with missing cognition scores imputed before the caps; written."""
+    demographics, volumes, _ = read_cohort_inputs(spark, tables_dir)
+    cohort = assemble_cohort(demographics, volumes, impute_cognition(spark, tables_dir), cleaned_cognition=True)
+    return write_result(cohort, "cohort_imputed")
+
+
+def _source_key(tables_dir: str) -> str:
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 # The cohort as one SQL statement over the three subject tables.
 BUILD_COHORT_SQL = """
 WITH cog AS (

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
 # Session setting that names where jobs write their result tables. When unset,
 # results go under the cluster's checkpoint folder.
 OUTPUT_DIR_CONF = "spark.brainframe.outputDir"
+LOCAL_DRIVER_MEMORY = "8g"
 
 
 def build_session(master: str | None = None, app: str = "brainframe", shuffle_partitions: int | None = None,
@@ -32,6 +34,9 @@ def build_session(master: str | None = None, app: str = "brainframe", shuffle_pa
     )
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the tasks share the driver's heap.
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -86,3 +91,15 @@ def cut_lineage(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return df.checkpoint(eager=True)
+
+
+def written_copy(df):
+    """Write ``df`` as Parquet under the shared work folder and read it back.
+
+    Like ``cut_lineage`` this ends the plan (a lost executor re-reads the stored
+    copy), but the re-read plan also starts with no inherited constraints or
+    statistics, which keeps the planning of long iterative chains flat.
+    """
+    path = work_dir(df.sparkSession, "stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
