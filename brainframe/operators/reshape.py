@@ -33,3 +33,40 @@ def model_grid(spark: SparkSession, **axes: Sequence[str]) -> DataFrame:
     names = list(axes)
     rows = list(itertools.product(*[list(v) for v in axes.values()]))
     return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+
+
+def attach(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left equi-join in which NULL keys match each other, as in a data-frame merge.
+
+    The right side's key columns are dropped, so the result has the left keys once.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def nest(df: DataFrame, keys: Sequence[str], name: str = "data") -> DataFrame:
+    """One row per key with the group's other columns packed as an array of structs.
+
+    Only for groups known to be small (a model's result rows); large groups should
+    stay as rows and be processed by key.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(F.collect_list(F.struct(*rest)).alias(name))
+
+
+def unnest(df: DataFrame, name: str = "data") -> DataFrame:
+    """Inverse of ``nest``: one row per packed struct, its fields as columns."""
+    keys = [c for c in df.columns if c != name]
+    return df.select(*keys, F.inline(name))
+
+
+def stack_results(*dfs: DataFrame) -> DataFrame:
+    """Row-bind results by column name (columns missing in a part become NULL)."""
+    out = dfs[0]
+    for part in dfs[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out

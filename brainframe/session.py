@@ -31,6 +31,10 @@ def build_session(master: str | None = None, app: str = "brainframe", shuffle_pa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Stream state (listed paths, join-side voxels) lives in RocksDB on local disk
+        # and in checkpoint files, not on the executor heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if master:
         builder = builder.master(master)
