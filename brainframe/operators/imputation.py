@@ -8,9 +8,10 @@ leaf, and takes the value of one donor drawn from that pool. Gaps start at the
 column mean and are redrawn each round, so later columns see earlier fills.
 
 At scale every step is distributed: the forest is Spark ML's, donors are numbered
-within their ``(tree, leaf)`` group by a partitioned window, and a recipient finds
-its donor by equi-joins on ``(tree, leaf, position)`` -- no pairs of rows are
-formed, and a very large leaf is just a large window partition. Draws come from a
+within hash parts of their ``(tree, leaf)`` group and shifted by the sizes of the
+earlier parts (so a leaf holding most rows is still numbered by many tasks), and a
+recipient finds its donor by equi-joins on ``(tree, leaf, position)`` -- no pairs
+of rows are formed. Draws come from a
 hash of the row key, column, round and seed, so a rerun (or a retried task) draws
 the same donors. The table is written to the shared work folder and re-read after
 every column, which ends the lineage of a long chain and keeps each step's plan
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 from brainframe.session import written_copy
 
 ROW = "_row"
+# Hash parts per leaf used to number a leaf's donors in parallel.
+LEAF_PARTS = 64
 
 
 def _missing(c: str) -> str:
@@ -43,11 +46,18 @@ def leaf_donors(routed: DataFrame, value: str, missing: str, tag: int) -> DataFr
     (leaf index per tree). ``tag`` makes the draw differ per column and round.
     """
     leaves = routed.select(ROW, value, missing, F.posexplode("_leaves").alias("tree", "leaf"))
-    observed = leaves.filter(~F.col(missing))
-    by_leaf = Window.partitionBy("tree", "leaf").orderBy(ROW)
-    donors = observed.select("tree", "leaf", F.row_number().over(by_leaf).alias("position"),
-                             F.col(value).alias("_donor"))
-    sizes = observed.groupBy("tree", "leaf").agg(F.count(F.lit(1)).alias("size"))
+    observed = leaves.filter(~F.col(missing)).withColumn("_part", F.pmod(F.xxhash64(ROW), F.lit(LEAF_PARTS)))
+    # Donors are numbered inside (tree, leaf, part) and shifted by the sizes of the
+    # leaf's earlier parts, so even a leaf holding most rows is numbered by many tasks.
+    within = Window.partitionBy("tree", "leaf", "_part").orderBy(ROW)
+    part_sizes = observed.groupBy("tree", "leaf", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("tree", "leaf").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_sizes.select("tree", "leaf", "_part",
+                                F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    donors = observed.select("tree", "leaf", "_part", F.row_number().over(within).alias("_local"),
+                             F.col(value).alias("_donor")).join(offsets, ["tree", "leaf", "_part"])
+    donors = donors.select("tree", "leaf", (F.col("_offset") + F.col("_local")).alias("position"), "_donor")
+    sizes = part_sizes.groupBy("tree", "leaf").agg(F.sum("_n").alias("size"))
     wanted = leaves.filter(F.col(missing)).select(ROW, "tree", "leaf").join(sizes, ["tree", "leaf"], "left")
     wanted = wanted.withColumn("size", F.coalesce("size", F.lit(0)))
     per_row = Window.partitionBy(ROW).orderBy("tree")

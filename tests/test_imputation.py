@@ -1,7 +1,8 @@
 """Chained random-forest donor imputation: laws and held-out accuracy.
 
-The tables are built here: two strongly related columns, a noise column, a column
-that is empty throughout, a null id, a repeated row and a row without any score.
+The tables are built here: three columns driven by one hidden score, a noise
+column, a column that is empty throughout, a null id, a repeated row and a row
+without any value.
 """
 
 from __future__ import annotations
@@ -11,15 +12,18 @@ import pandas as pd
 
 from brainframe.operators.imputation import impute_chained
 
-COLS = ["a", "b", "noise", "empty"]
+COLS = ["a", "b", "c", "noise", "empty"]
 
 
 def _table(n=240, seed=7):
     rng = np.random.default_rng(seed)
-    a = rng.uniform(0, 10, n)
-    b = 3 * a + rng.normal(0, 0.3, n)
+    u = rng.uniform(0, 10, n)
+    a = u + rng.normal(0, 0.3, n)
+    b = 3 * u + rng.normal(0, 0.3, n)
+    c = 2 * u + rng.normal(0, 0.3, n)
     noise = rng.normal(0, 1, n)
-    pdf = pd.DataFrame({"id": np.arange(n, dtype="int64"), "a": a, "b": b, "noise": noise, "empty": np.nan})
+    pdf = pd.DataFrame({"id": np.arange(n, dtype="int64"), "a": a, "b": b, "c": c, "noise": noise,
+                        "empty": np.nan})
     hidden = rng.random(n) < 0.2
     truth = pdf.b.copy()
     pdf.loc[hidden, "b"] = np.nan
@@ -30,10 +34,10 @@ def _table(n=240, seed=7):
 def _frame(spark, pdf):
     rows = [tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in r)
             for r in pdf.itertuples(index=False, name=None)]
-    rows.append((None, 1.0, 2.0, 0.5, None))          # null id
+    rows.append((None, 1.0, 2.0, 1.5, 0.5, None))      # null id
     rows.append(rows[0])                                # repeated row
-    rows.append((9999, None, None, None, None))        # no score at all
-    return spark.createDataFrame(rows, "id bigint, a double, b double, noise double, empty double")
+    rows.append((9999, None, None, None, None, None))  # no value at all
+    return spark.createDataFrame(rows, "id bigint, a double, b double, c double, noise double, empty double")
 
 
 def test_imputation_laws_and_accuracy(spark):
@@ -43,15 +47,15 @@ def test_imputation_laws_and_accuracy(spark):
     again = impute_chained(df, COLS, iterations=2, trees=10).toPandas()
     src = df.toPandas()
     assert len(out) == len(src)
-    key = ["id", "noise"]
+    key = ["id", "noise", "c"]
     out = out.sort_values(key, na_position="first").reset_index(drop=True)
     again = again.sort_values(key, na_position="first").reset_index(drop=True)
     pd.testing.assert_frame_equal(out, again)
     # Gaps are filled (the empty column has nothing to draw from and stays empty).
-    assert out[["a", "b", "noise"]].notna().all().all()
+    assert out[["a", "b", "c", "noise"]].notna().all().all()
     assert out["empty"].isna().all()
     # Observed values are unchanged and every fill is an observed value of its column.
-    merged = src.merge(out, on=["id", "noise"], suffixes=("_in", "_out")).drop_duplicates()
+    merged = src.merge(out, on=["id", "c"], suffixes=("_in", "_out")).drop_duplicates()
     for c in ["a", "b"]:
         seen = merged[f"{c}_in"].notna()
         assert (merged.loc[seen, f"{c}_in"] == merged.loc[seen, f"{c}_out"]).all()
