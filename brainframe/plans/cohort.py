@@ -130,10 +130,12 @@ def cohort_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_input(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
     """The cohort for the statistics jobs.
 
-    A job that expands the cohort many times (models, replicates) asks for
-    ``reused``: the reliable checkpoint then cuts the lineage, so a lost executor
-    re-reads the stored cohort instead of re-running the cleaning chain. A job that
-    reads it once keeps the plain plan and saves the extra write.
+    A job whose plan refers to the cohort more than once (descriptive tables,
+    residuals, models, replicates) asks for ``reused``: the reliable checkpoint
+    stores the cohort once, every reference reads the stored rows instead of
+    re-running the three scans, joins and standardisation, and a lost executor
+    re-reads it too. The cohort has one row per subject, so the extra write is small.
+    A job that reads it once keeps the plain plan and saves the write.
     """
     cohort = cohort_frame(spark, tables_dir)
     return cut_lineage(cohort) if reused else cohort

@@ -200,7 +200,7 @@ def summarize_replicates(reps: DataFrame) -> DataFrame:
 
 def moderation_design(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The z-scored design rows of the 96 models, checkpointed (they feed every fit)."""
-    return cut_lineage(design_rows(model_rows(cohort_input(spark, tables_dir))))
+    return cut_lineage(design_rows(model_rows(cohort_input(spark, tables_dir, reused=True))))
 
 
 def slopes_table(design: DataFrame, method: str, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
@@ -215,17 +215,17 @@ def slopes_table(design: DataFrame, method: str, replicates: int = REPLICATES, s
 
 def tertile_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact lesion-volume tertile of every cohort row."""
-    return tertiles_exact(cohort_input(spark, tables_dir)).select("id", "wmhv", "wmhv_level")
+    return tertiles_exact(cohort_input(spark, tables_dir, reused=True)).select("id", "wmhv", "wmhv_level")
 
 
 def tertile_groups_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lesion-volume tertiles from approximate quantile cuts."""
-    return tertiles_approx(cohort_input(spark, tables_dir)).select("id", "wmhv", "wmhv_level")
+    return tertiles_approx(cohort_input(spark, tables_dir, reused=True)).select("id", "wmhv", "wmhv_level")
 
 
 def moderation_trim_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows kept and dropped by the outlier rule, per model and burden level."""
-    return trim_counts_of(model_rows(cohort_input(spark, tables_dir)))
+    return trim_counts_of(model_rows(cohort_input(spark, tables_dir, reused=True)))
 
 
 def interaction_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,7 +149,7 @@ def regional_models_of(cohort: DataFrame, regional: DataFrame) -> DataFrame:
 def regional_marker_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per marker, measure and region: value ~ covariates + wmhv * marker, raw and
     standardised, with Benjamini-Hochberg adjusted p-values; written."""
-    cohort = cohort_input(spark, tables_dir)
+    cohort = cohort_input(spark, tables_dir, reused=True)
     regional = read_table(spark, tables_dir, "regional")
     return write_result(regional_models_of(cohort, regional), "regional_marker_models")
 

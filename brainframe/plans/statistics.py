@@ -70,22 +70,22 @@ def residuals_of(cohort: DataFrame, markers: Sequence[str] = MARKERS,
 
 def marker_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations of the 16 markers, per pair and burden level (360 rows)."""
-    return correlations_of(cohort_input(spark, tables_dir))
+    return correlations_of(cohort_input(spark, tables_dir, reused=True))
 
 
 def partial_marker_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same 360 correlations after removing the pooled covariate fit from each marker."""
-    return correlations_of(residuals_of(cohort_input(spark, tables_dir)))
+    return correlations_of(residuals_of(cohort_input(spark, tables_dir, reused=True)))
 
 
 def residualized_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each marker replaced by its residual from the pooled covariate regression."""
-    return residuals_of(cohort_input(spark, tables_dir))
+    return residuals_of(cohort_input(spark, tables_dir, reused=True))
 
 
 def correlation_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fisher z tests of each raw marker-pair correlation between burden levels; written."""
-    cohort = cohort_input(spark, tables_dir)
+    cohort = cohort_input(spark, tables_dir, reused=True)
     cors = correlation.correlation_table(cohort, MARKERS, "csvd_level", BURDEN_LEVELS)
     diffs = correlation.compare_correlations(cors).drop("pair_pos")
     return write_result(diffs, "correlation_differences")
@@ -97,13 +97,13 @@ def _described(cohort: DataFrame) -> DataFrame:
 
 def describe_cohort_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean (SD) of continuous cohort variables by burden level and overall, with ANOVA."""
-    cohort = _described(cohort_input(spark, tables_dir))
+    cohort = _described(cohort_input(spark, tables_dir, reused=True))
     variables = describe.numeric_columns(cohort, ["id"])
     return describe.describe_continuous(cohort, "csvd_level", BURDEN_LEVELS, variables, categorical=["sex"])
 
 
 def describe_cohort_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and percentages of categorical cohort variables, with chi-square or Fisher tests."""
-    cohort = _described(cohort_input(spark, tables_dir))
+    cohort = _described(cohort_input(spark, tables_dir, reused=True))
     variables = describe.numeric_columns(cohort, ["id"])
     return describe.describe_categorical(cohort, "csvd_level", BURDEN_LEVELS, variables, labels=SEX_LABELS)
