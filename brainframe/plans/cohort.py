@@ -132,7 +132,7 @@ def cohort_input(spark: SparkSession, tables_dir: str, reused: bool = False) ->
 
     A job whose plan refers to the cohort more than once (descriptive tables,
     residuals, models, replicates) asks for ``reused``: the reliable checkpoint
-    stores the cohort once, every reference reads the stored rows instead of
+    stores the cohort once, every use of it reads the stored rows instead of
     re-running the three scans, joins and standardisation, and a lost executor
     re-reads it too. The cohort has one row per subject, so the extra write is small.
     A job that reads it once keeps the plain plan and saves the write.

@@ -36,3 +36,14 @@ def test_cognition_cleaning_keeps_null_ids(spark):
     assert ids == [(False, 2), (True, 0)]
     kept = [r for r in out if r.id == 2][0]
     assert kept.mmse == 5.0 and kept.moca is None
+
+
+def test_imputed_cohort_keeps_every_complete_subject(spark, sf001):
+    plain = cohort.cohort_frame(spark, sf001).select("id").distinct().toPandas()
+    imputed = cohort.build_cohort_imputed(spark, sf001)
+    assert imputed.columns == cohort.COHORT_COLUMNS
+    ids = imputed.select("id").distinct().toPandas()
+    assert set(plain.id) <= set(ids.id)
+    assert len(ids) >= len(plain)
+    sheet = cohort.impute_cognition(spark, sf001).toPandas()
+    assert sheet[cohort.schemas.COGNITION_SCORES].notna().all().all()
