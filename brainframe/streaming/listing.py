@@ -28,6 +28,8 @@ from brainframe.streaming.changelog import latest_by_key, read_log
 
 SERIES_KEY = ["id", "modal"]
 SERIES_STATE = ["num_volume", "nii_length"]
+MANIFEST_SCHEMA = ("id string, path_dcm string, path_nii string, modal string, num_volume bigint, "
+                   "nii_size double")
 
 
 def _log(store: str) -> str:
@@ -82,10 +84,6 @@ def series_manifest_current(spark: SparkSession, store: str, raw_root: str = I.R
         F.coalesce(F.col("nii_length") / F.lit(1_000_000.0), F.lit(0.0)).alias("nii_size"))
 
 
-MANIFEST_SCHEMA = ("id string, path_dcm string, path_nii string, modal string, num_volume bigint, "
-                   "nii_size double")
-
-
 # --- subject flags: diffusion completion and pending brain extraction --------------------
 
 
