@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brainframe.functions import paths as P
 from brainframe.plans import inventory as I
 from brainframe.streaming import runner
-from brainframe.streaming.changelog import latest_by_key, read_log
+from brainframe.streaming.changelog import compact, current
 
 SERIES_KEY = ["id", "modal"]
 SERIES_STATE = ["num_volume", "nii_length"]
@@ -71,10 +71,10 @@ def start_series_manifest(listing: DataFrame, store: str, **trigger) -> Streamin
 def series_manifest_current(spark: SparkSession, store: str, raw_root: str = I.RAW_ROOT,
                             converted_root: str = I.CONVERTED_ROOT, image: str = I.CONVERTED_IMAGE) -> DataFrame:
     """The series manifest as of the last committed micro-batch."""
-    log = read_log(spark, _log(store))
-    if log is None:
+    state = current(spark, _log(store), SERIES_KEY, SERIES_STATE, "latest")
+    if state is None:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    state = latest_by_key(log, SERIES_KEY, SERIES_STATE).filter(F.col("num_volume") > 0)
+    state = state.filter(F.col("num_volume") > 0)
     return state.select(
         "id",
         F.concat_ws("/", F.lit(raw_root.rstrip("/")), "id", "modal").alias("path_dcm"),
@@ -96,10 +96,10 @@ def start_diffusion_completion(listing: DataFrame, store: str, converted_root: s
 
 def diffusion_completion_current(spark: SparkSession, store: str) -> DataFrame:
     """One row per converted subject folder seen so far; ``done`` never turns back."""
-    log = read_log(spark, _log(store))
-    if log is None:
+    flags = current(spark, _log(store), ["id"], ["done"], "latest")
+    if flags is None:
         return spark.createDataFrame([], "id string, done boolean")
-    return latest_by_key(log, ["id"], ["done"]).select("id", (F.col("done") == 1).alias("done"))
+    return flags.select("id", (F.col("done") == 1).alias("done"))
 
 
 def start_pending_brain_extraction(listing: DataFrame, store: str, converted_root: str = I.CONVERTED_ROOT,
@@ -113,12 +113,28 @@ def start_pending_brain_extraction(listing: DataFrame, store: str, converted_roo
 def pending_brain_extraction_current(spark: SparkSession, store: str, converted_root: str = I.CONVERTED_ROOT,
                                      input_rel: str = I.BET_INPUT, output_rel: str = I.BET_OUTPUT) -> DataFrame:
     """Subjects whose input has been listed and whose output has not (yet)."""
-    log = read_log(spark, _log(store))
-    if log is None:
+    flags = current(spark, _log(store), ["id"], ["has_input", "has_output"], "latest")
+    if flags is None:
         return spark.createDataFrame([], "id string, input_path string, output_path string")
-    flags = latest_by_key(log, ["id"], ["has_input", "has_output"])
     root = converted_root.rstrip("/")
     pending = flags.filter((F.col("has_input") == 1) & (F.col("has_output") == 0))
     return pending.select("id",
                           F.concat_ws("/", F.lit(root), "id", F.lit(input_rel)).alias("input_path"),
                           F.concat_ws("/", F.lit(root), "id", F.lit(output_rel)).alias("output_path"))
+
+
+# --- compaction -------------------------------------------------------------------------
+
+# Keys and stored values of each report's change log.
+LOGGED = {
+    "series_manifest": (SERIES_KEY, SERIES_STATE),
+    "diffusion_completion": (["id"], ["done"]),
+    "pending_brain_extraction": (["id"], ["has_input", "has_output"]),
+}
+
+
+def compact_report(spark: SparkSession, store: str, report: str) -> int | None:
+    """Snapshot one report's change log (``report`` names it, as in ``LOGGED``), so
+    later reads fold the snapshot and newer micro-batches only."""
+    keys, values = LOGGED[report]
+    return compact(spark, _log(store), keys, values, "latest")
