@@ -35,6 +35,8 @@ def build_session(master: str | None = None, app: str = "brainframe", shuffle_pa
         # and in checkpoint files, not on the executor heap.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        # Commit only the change since the last state snapshot at each micro-batch.
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if master:
         builder = builder.master(master)
