@@ -70,3 +70,12 @@ def stack_results(*dfs: DataFrame) -> DataFrame:
     for part in dfs[1:]:
         out = out.unionByName(part, allowMissingColumns=True)
     return out
+
+
+def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on every column name the two tables share (each pairing of matching rows
+    kept, as a relational join does); the shared columns appear once."""
+    shared = [c for c in left.columns if c in set(right.columns)]
+    if not shared:
+        raise ValueError("the tables share no column to join on")
+    return left.join(right, shared, how)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from brainframe.functions.distributions import t_two_sided
 from brainframe.operators import linalg, regression, stats
+from brainframe.operators.reshape import natural_join
 from brainframe.plans.cohort import cohort_input, write_result
 from brainframe.sources import read_table
 
@@ -47,7 +48,7 @@ def model_rows(cohort: DataFrame, regional: DataFrame) -> DataFrame:
     stacked = cohort.select("id", *COVARIATES, "wmhv", *AD_MARKERS).unpivot(
         ["id", *COVARIATES, "wmhv"], AD_MARKERS, "marker", "ad")
     reg = regional.filter(F.col("region") < REGION_LIMIT).select("id", "measure", "region", "value")
-    return stacked.join(reg, "id").dropna()
+    return natural_join(stacked, reg).dropna()
 
 
 def design(df: DataFrame):

@@ -43,3 +43,12 @@ def test_scan_files(spark):
                  for r in scan_files(spark, root).collect())
     assert got == [("101", "T1", "IM0001", 5, True), ("101", "T1", "IM0002", 7, True),
                    ("102", "DTI", "data.bval", 0, True)]
+
+
+def test_natural_join_on_shared_names(spark):
+    from brainframe.operators.reshape import natural_join
+
+    a = spark.createDataFrame([(1, "x", 1.0), (1, "x", 2.0), (2, "y", 3.0)], "id int, k string, v double")
+    b = spark.createDataFrame([(1, "x", "p"), (1, "x", "q"), (3, "z", "r")], "id int, k string, w string")
+    got = sorted(tuple(r) for r in natural_join(a, b).collect())
+    assert got == [(1, "x", 1.0, "p"), (1, "x", 1.0, "q"), (1, "x", 2.0, "p"), (1, "x", 2.0, "q")]
