@@ -15,7 +15,7 @@ of rows are formed. Draws come from a
 hash of the row key, column, round and seed, so a rerun (or a retried task) draws
 the same donors. The table is written to the shared work folder and re-read after
 every column, which ends the lineage of a long chain and keeps each step's plan
-the same size.
+the same size; the copy it replaces is then removed.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brainframe.session import written_copy
+from brainframe.session import remove_staged, staged_copy
 
 ROW = "_row"
 # Hash parts per leaf used to number a leaf's donors in parallel.
@@ -80,8 +80,9 @@ def impute_chained(df: DataFrame, cols: Sequence[str], iterations: int = 3, tree
     column. Columns other than ``cols`` are carried along unchanged.
     """
     cols = list(cols)
+    spark = df.sparkSession
     keep = [c for c in df.columns if c not in cols]
-    base = written_copy(df.withColumn(ROW, F.monotonically_increasing_id()))
+    base, base_path = staged_copy(df.withColumn(ROW, F.monotonically_increasing_id()))
     stats = base.agg(*[F.avg(c).alias(f"mean_{c}") for c in cols],
                      *[F.count_if(F.col(c).isNull()).alias(f"gaps_{c}") for c in cols]).first()
     # A column with no observed value has nothing to draw from: it stays empty and
@@ -92,6 +93,9 @@ def impute_chained(df: DataFrame, cols: Sequence[str], iterations: int = 3, tree
         ROW, *keep,
         *[F.coalesce(F.col(c), F.lit(stats[f"mean_{c}"])).alias(c) if c in gaps else F.col(c) for c in cols],
         *[F.col(c).isNull().alias(_missing(c)) for c in gaps])
+    # Each step's table is a staged copy; the one before it is removed once the
+    # next is written (the first step reads the base copy).
+    previous = base_path
     step = 0
     for round_ in range(iterations):
         for c in gaps:
@@ -112,5 +116,7 @@ def impute_chained(df: DataFrame, cols: Sequence[str], iterations: int = 3, tree
             fills = leaf_donors(routed, c, _missing(c), seed * 1000 + step)
             updated = current.join(fills, ROW, "left").withColumn(
                 c, F.when(F.col(_missing(c)), F.col("_donor")).otherwise(F.col(c))).drop("_donor")
-            current = written_copy(updated.select(*current.columns))
+            current, path = staged_copy(updated.select(*current.columns))
+            remove_staged(spark, previous)
+            previous = path
     return current.select(*df.columns)

@@ -99,8 +99,9 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def written_copy(df):
-    """Write ``df`` as Parquet under the shared work folder and read it back.
+def staged_copy(df):
+    """Write ``df`` as Parquet under the shared work folder and read it back; returns
+    the re-read DataFrame and the folder it lives in.
 
     Like ``cut_lineage`` this ends the plan (a lost executor re-reads the stored
     copy), but the re-read plan also starts with no inherited constraints or
@@ -108,4 +109,17 @@ def written_copy(df):
     """
     path = work_dir(df.sparkSession, "stages", uuid.uuid4().hex)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def written_copy(df):
+    """``staged_copy`` without the folder."""
+    return staged_copy(df)[0]
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``staged_copy`` wrote earlier in the same job, once no plan
+    reads it any more."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
