@@ -38,12 +38,14 @@ def test_cognition_cleaning_keeps_null_ids(spark):
     assert kept.mmse == 5.0 and kept.moca is None
 
 
-def test_imputed_cohort_keeps_every_complete_subject(spark, sf001):
-    plain = cohort.cohort_frame(spark, sf001).select("id").distinct().toPandas()
-    imputed = cohort.build_cohort_imputed(spark, sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_imputed_cohort_keeps_every_complete_subject(spark, request, which):
+    tables = request.getfixturevalue(which)
+    plain = cohort.cohort_frame(spark, tables).select("id").distinct().toPandas()
+    imputed = cohort.build_cohort_imputed(spark, tables)
     assert imputed.columns == cohort.COHORT_COLUMNS
     ids = imputed.select("id").distinct().toPandas()
     assert set(plain.id) <= set(ids.id)
     assert len(ids) >= len(plain)
-    sheet = cohort.impute_cognition(spark, sf001).toPandas()
+    sheet = cohort.impute_cognition(spark, tables).toPandas()
     assert sheet[cohort.schemas.COGNITION_SCORES].notna().all().all()
