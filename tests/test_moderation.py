@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from compare import assert_frames_match, spark_rows
 from conftest import duck
