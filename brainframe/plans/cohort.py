@@ -167,7 +167,9 @@ def imputed_cognition(cognition: DataFrame, iterations: int = IMPUTE_ITERATIONS,
 def impute_cognition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The imputed cognition sheet, computed once per input folder and then re-read
     from its saved copy (imputation is the slowest step of the cohort)."""
-    path = output_dir(spark, "imputed_cognition", _source_key(tables_dir))
+    # The saved copy is kept apart per input folder and per chain setting.
+    path = output_dir(spark, "imputed_cognition",
+                      f"{_source_key(tables_dir)}-rounds{IMPUTE_ITERATIONS}-seed{IMPUTE_SEED}")
     return cached_table(spark, path, lambda: imputed_cognition(read_table(spark, tables_dir, "cognition")))
 
 
