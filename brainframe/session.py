@@ -85,17 +85,11 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df):
-    """Reliable checkpoint into ``spark.checkpoint.dir`` when the cluster names one.
-
-    Without that setting the plan is returned as it is (it stays correct, only a lost
-    executor costs a recompute).
-    """
-    base = checkpoint_location(df.sparkSession)
-    if not base:
-        return df
+    """Reliable checkpoint into the shared work folder (``spark.checkpoint.dir`` where the
+    cluster names one), so that a lost executor re-reads the stored rows."""
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(base)
+        sc.setCheckpointDir(checkpoint_location(df.sparkSession) or work_dir(df.sparkSession, "checkpoints"))
     return df.checkpoint(eager=True)
 
 
