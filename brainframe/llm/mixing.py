@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brainframe.session import written_copy
@@ -28,10 +28,10 @@ STEPS = 50  # bisection steps
 SEED = 11
 
 
-def source_tokens(documents: DataFrame, source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """``documents`` with ``tokens``, the number of words of the text; null texts have none."""
-    words = F.split(F.trim(F.coalesce(F.col(text_column), F.lit(""))), r"\s+")
-    return documents.withColumn("tokens", F.when(F.trim(text_column) == "", 0).otherwise(F.size(words)).cast("long"))
+def word_count(text: Column) -> Column:
+    """Number of words of a text; 0 for null."""
+    trimmed = F.trim(F.coalesce(text, F.lit("")))
+    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"\s+"))).cast("long")
 
 
 def bisect(reached: Callable[[float], bool]) -> float:
@@ -89,9 +89,9 @@ def mix(documents: DataFrame, max_repeats: float | None = MAX_REPEATS, entropy:
     """
     new = ("pass", "mix_order")
     kept = [c for c in columns or documents.columns if c not in new]
-    counted = source_tokens(documents, source_column, text_column).select(
+    counted = documents.select(
         *(F.col(c).alias(f"_{i}") for i, c in enumerate(kept)), F.col(source_column).alias("_source"),
-        F.greatest("tokens", F.lit(0)).alias("_tokens"),
+        word_count(F.col(text_column)).alias("_tokens"),
         F.pmod(F.xxhash64(F.lit(seed), id_column, text_column), F.lit(blocks)).alias("_block"))
     sizes = written_copy(counted.groupBy("_source", "_block").agg(F.sum("_tokens").alias("size")))
     totals = sizes.groupBy("_source").agg(F.sum("size").alias("tokens"))

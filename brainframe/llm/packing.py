@@ -31,7 +31,6 @@ SEPARATOR = 0
 GROUP_ROWS = 4096
 NEARLY_FULL = 0.98
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-END_OF_TEXT = "<|endoftext|>"
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -42,13 +41,14 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
     tiktoken gives the same ids as the file's own library in a fifth of the time.
     """
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary = content["model"]["vocab"]
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     # Printable bytes stand for themselves in the file, the others for code points from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     octet = {chr(b): b for b in printable}
     octet |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
-    special = {END_OF_TEXT: vocabulary.pop(END_OF_TEXT)} if END_OF_TEXT in vocabulary else {}
-    ranks = {bytes(octet[c] for c in token): i for token, i in vocabulary.items()}
+    ranks = {bytes(octet[c] for c in token): i for token, i in vocabulary.items() if token not in special}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 

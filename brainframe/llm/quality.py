@@ -145,8 +145,8 @@ def resample(documents: DataFrame, labels: DataFrame, k: int | None = None, id_c
     if sample.where("_good").isEmpty():
         ratios = np.zeros(buckets)
     else:
-        joined = documents.join(known, documents[id_column] == known["_id"], "left")
-        texts = joined.select(F.col(text_column).alias("text"), F.coalesce("_good", F.lit(False)).alias("target"))
+        texts = documents.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text")).join(
+            known, "_id", "left").select("text", F.coalesce("_good", F.lit(False)).alias("target"))
         ratios = log_ratios(ngram_counts(texts, buckets=buckets), buckets)
     uniform = (F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col(text_column)), F.lit(1 << 52)) + 0.5) \
         / F.lit(float(1 << 52))
@@ -157,7 +157,7 @@ def resample(documents: DataFrame, labels: DataFrame, k: int | None = None, id_c
     keyed = written_copy(keyed.select(*dict.fromkeys([*kept, id_column]), "log_weight", "sampling_key"))
     chosen = keyed.select(*kept, "log_weight", "sampling_key")
     if k is None:
-        labelled = keyed.join(known, keyed[id_column] == known["_id"]).select("log_weight", "_good").toPandas()
+        labelled = keyed.select(F.col(id_column).alias("_id"), "log_weight").join(known, "_id").toPandas()
         cut = best_cut(labelled["log_weight"].to_numpy(), labelled["_good"].to_numpy()) if len(labelled) else -np.inf
         k = keyed.where(F.col("log_weight") > float(cut)).count()
     if k <= 0:
