@@ -1,4 +1,4 @@
-"""DuckDB views over a table folder, for comparing with SQL statements."""
+"""The study tables that tests read, and DuckDB views of them for comparing with SQL."""
 
 from __future__ import annotations
 
@@ -12,7 +12,13 @@ STUDY_TABLES = [
 ]
 
 
+def tables_dir(name: str) -> str:
+    """A table folder below the one that TEST_DATA_DIR names."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(tables: str):
+    """A DuckDB connection with the study tables registered as views."""
     con = duckdb.connect()
     for t in STUDY_TABLES:
         path = os.path.join(tables, f"{t}.parquet")

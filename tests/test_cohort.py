@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_frames_match, spark_rows
-from conftest import duck
+from study_tables import duck
 
 from brainframe.plans import cohort
 

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 from compare import assert_frames_match, spark_rows
-from conftest import duck
+from study_tables import duck
 
 from brainframe.operators import bootstrap
 from brainframe.operators.ranking import equal_groups, global_row_number
