@@ -14,8 +14,6 @@ subject tables and keeps whole-stage code generation.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +21,9 @@ from brainframe import schemas
 from brainframe.functions import columns as C
 from brainframe.operators import cleaning, stats
 from brainframe.operators.imputation import impute_chained
-from brainframe.session import cut_lineage, output_dir
+from brainframe.session import cut_lineage, output_dir, run_dir, written_copy
 from brainframe.sources import cached_table, read_table
+from brainframe.sources.tables import input_key
 
 # Site kept by the study and the NfL eligibility limit.
 SITE = "GULOU"
@@ -142,9 +141,9 @@ def cohort_input(spark: SparkSession, tables_dir: str, reused: bool = False) ->
 
 
 def write_result(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a result table under the session's output folder and return the stored copy."""
-    path = output_dir(df.sparkSession, name)
-    writer = df.write.mode("overwrite")
+    """Write a result table to a new folder of the session's output and return the stored copy."""
+    path = run_dir(df.sparkSession, name)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -165,14 +164,45 @@ def imputed_cognition(cognition: DataFrame, iterations: int = IMPUTE_ITERATIONS,
 
 
 def impute_cognition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The imputed cognition sheet, computed once per input folder and then re-read
-    from its saved copy (imputation is the slowest step of the cohort)."""
-    # The saved copy is kept apart per input folder and per chain setting.
+    """The imputed cognition sheet, computed once and re-read from its saved copy until the
+    sheet changes (imputation is the slowest step of the cohort)."""
+    # The saved copy is kept apart for each state of the sheet and each chain setting.
     path = output_dir(spark, "imputed_cognition",
-                      f"{_source_key(tables_dir)}-rounds{IMPUTE_ITERATIONS}-seed{IMPUTE_SEED}")
+                      f"{input_key(spark, tables_dir, 'cognition')}-rounds{IMPUTE_ITERATIONS}-seed{IMPUTE_SEED}")
     return cached_table(spark, path, lambda: imputed_cognition(read_table(spark, tables_dir, "cognition")))
 
 
+def impute_cognition_accuracy(spark: SparkSession, tables_dir: str, share: float = 0.1,
+                              seed: int = IMPUTE_SEED) -> DataFrame:
+    """Error of the imputation on observed scores that were hidden from it, beside the error
+    of filling with the mean of the visible scores.
+
+    Equal rows count once, so no copy shows a hidden score. Which scores are hidden depends
+    on the seed and the row's values alone.
+    """
+    scores = schemas.COGNITION_SCORES
+    sheet = clean_cognition(read_table(spark, tables_dir, "cognition")).distinct()
+    # The same rows in the same order whatever the scheduling, as the fills depend on it.
+    ordered = sheet.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *sheet.columns)
+    ordered = written_copy(ordered.sortWithinPartitions(*sheet.columns))
+    draw = {c: F.pmod(F.xxhash64(F.lit(seed), F.lit(c), *sheet.columns), F.lit(1_000_000)) for c in scores}
+    hidden = ordered.select(
+        F.struct(*scores).alias("truth"),
+        *(F.when(draw[c] >= int(share * 1_000_000), F.col(c)).alias(c) for c in scores))
+    hidden = written_copy(hidden.select("truth", F.struct(*scores).alias("visible"), *scores))
+    means = hidden.agg(*(F.avg(c).alias(c) for c in scores)).first()
+    filled = impute_chained(hidden, scores, iterations=IMPUTE_ITERATIONS, seed=seed)
+    parts = F.explode(F.array(*(F.struct(
+        F.lit(c).alias("score"), F.col(f"truth.{c}").alias("truth"), F.col(f"visible.{c}").alias("visible"),
+        F.col(c).alias("fill"), F.lit(means[c]).cast("double").alias("mean")) for c in scores)))
+    cells = filled.select(parts.alias("s")).select("s.*").where("truth is not null")
+    gone = F.col("visible").isNull()
+    return cells.groupBy("score").agg(
+        F.count(F.lit(1)).alias("n_observed"), F.count_if(gone).alias("n_hidden"),
+        F.sqrt(F.avg(F.when(gone, F.pow(F.col("fill") - F.col("truth"), 2)))).alias("rmse_imputed"),
+        F.sqrt(F.avg(F.when(gone, F.pow(F.col("mean") - F.col("truth"), 2)))).alias("rmse_mean"))
+
+
 def build_cohort_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analytic cohort with missing cognition scores imputed before the caps; written."""
     demographics, volumes, _ = read_cohort_inputs(spark, tables_dir)
@@ -180,10 +210,6 @@ def build_cohort_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_result(cohort, "cohort_imputed")
 
 
-def _source_key(tables_dir: str) -> str:
-    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 # The cohort as one SQL statement over the three subject tables.
 BUILD_COHORT_SQL = """
 WITH cog AS (

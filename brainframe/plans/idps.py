@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from brainframe.plans import acquisition, measurement
 from brainframe.plans.cohort import assemble_cohort, write_result
-from brainframe.plans.measurement import source_key
 from brainframe.plans.regional import regional_models_of
 from brainframe.session import output_dir
 from brainframe.sources import read_table
+from brainframe.sources.tables import source_key
 from brainframe.sources.versioned import latest_version, read_version, replace_groups, upsert_version, write_version
 
 MEASURE_COLUMNS = ["family", "subset", "id", "name", "value"]

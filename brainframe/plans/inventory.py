@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from brainframe.functions import paths as P
 from brainframe.operators.ranking import global_row_number
 from brainframe.plans.cohort import write_result
-from brainframe.session import output_dir
+from brainframe.session import run_dir
 from brainframe.sources import read_table
-from brainframe.sources.versioned import write_version
+from brainframe.sources.versioned import latest_version, read_version, write_version
 
 # Roots of the raw (DICOM) and converted (NIfTI) trees.
 RAW_ROOT = "/mnt/study/dicom"
@@ -232,30 +232,34 @@ def pending_brain_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending_of(read_files(spark, tables_dir))
 
 
-def fov_parameter_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First version of the field-of-view control table, stored as a new version."""
+def control_table(defaults: DataFrame, store: str) -> DataFrame:
+    """The latest version of the control table in ``store``; ``defaults`` are written as its
+    first version only if there is none, so settings that a reviewer changed stay."""
+    if latest_version(defaults.sparkSession, store) is None:
+        write_version(defaults, store)
+    return read_version(defaults.sparkSession, store).select(*defaults.columns)
+
+
+def fov_parameter_table(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The field-of-view control table in ``store``, by default a new one."""
     table = parameter_table_of(modality_presence_of(read_files(spark, tables_dir)), "z", FOV_DEFAULT_Z)
-    store = output_dir(spark, "control", "fov_parameters")
-    version = write_version(table, store)
-    return spark.read.parquet(store).filter(F.col("version") == version).select(*table.columns)
+    return control_table(table, store or run_dir(spark, "control", "fov_parameters"))
 
 
-def bet_parameter_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First version of the brain-extraction control table, stored as a new version."""
+def bet_parameter_table(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The brain-extraction control table in ``store``, by default a new one."""
     table = parameter_table_of(modality_presence_of(read_files(spark, tables_dir)), "f", BET_DEFAULT_F)
-    store = output_dir(spark, "control", "bet_parameters")
-    version = write_version(table, store)
-    return spark.read.parquet(store).filter(F.col("version") == version).select(*table.columns)
+    return control_table(table, store or run_dir(spark, "control", "bet_parameters"))
 
 
-def review_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One review round on the brain-extraction control table.
+def review_round(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """One review round on the brain-extraction control table in ``store``, by default a new one.
 
-    The control table's current version is read back from its store, the flagged rows
-    are returned, and a new version with every flag reset is stored after it.
+    The flagged rows of the latest version are returned, and a version with every flag reset
+    is stored after it.
     """
-    control = bet_parameter_table(spark, tables_dir)
-    return review_round_of(control, output_dir(spark, "control", "bet_parameters"))
+    store = store or run_dir(spark, "control", "bet_parameters")
+    return review_round_of(bet_parameter_table(spark, tables_dir, store), store)
 
 
 def review_list(spark: SparkSession, tables_dir: str) -> DataFrame:

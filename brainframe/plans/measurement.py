@@ -7,8 +7,6 @@ only per-subject step is a join to one geometry row for the voxel size.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from brainframe.operators import voxels as V
 from brainframe.session import output_dir
 from brainframe.sources import read_table
+from brainframe.sources.tables import input_key
 
 # Tissue-fraction images and the masks that split grey matter and CSF.
 TISSUE_IMAGES = {"gmv": "pve_gm", "wmv": "pve_wm", "csfv": "pve_csf"}
@@ -63,17 +62,14 @@ TISSUE_SUMS = ["s_pve_gm", "s_pve_wm", "s_pve_csf", "s_peri", "s_vent"]
 def tissue_sums(voxels: DataFrame) -> DataFrame:
     """(id, s_pve_gm, s_pve_wm, s_pve_csf, s_peri, s_vent): voxel sums of each tissue
     fraction, of grey matter inside the periphery mask and of CSF inside the ventricles."""
-    images = list(TISSUE_IMAGES.values())
-    tissue = voxels.filter(F.col("image").isin(images))
-    totals = tissue.groupBy("id").agg(*[F.sum(F.when(F.col("image") == im, F.col("value"))).alias(f"s_{im}")
-                                        for im in images])
-    gm = V.image(voxels, "pve_gm")
-    csf = V.image(voxels, "pve_csf")
-    peri = V.masked(gm, V.image(voxels, PERIPHERY_MASK, "m"), F.col("m") >= PERIPHERY_MIN)
-    vent = V.masked(csf, V.image(voxels, VENTRICLE_MASK, "m"), F.col("m") > 0)
-    peri_sum = peri.groupBy("id").agg(F.sum("value").alias("s_peri"))
-    vent_sum = vent.groupBy("id").agg(F.sum("value").alias("s_vent"))
-    return totals.join(peri_sum, "id", "full").join(vent_sum, "id", "full")
+    images = [*TISSUE_IMAGES.values(), PERIPHERY_MASK, VENTRICLE_MASK]
+    # One scan: the images of a voxel meet under its key, then voxels are summed by subject.
+    met = voxels.filter(F.col("image").isin(images)).groupBy(*V.VOXEL_KEY).agg(
+        *[F.sum(F.when(F.col("image") == im, F.col("value"))).alias(im) for im in images])
+    return met.groupBy("id").agg(
+        *[F.sum(im).alias(f"s_{im}") for im in TISSUE_IMAGES.values()],
+        F.sum(F.when(F.col(PERIPHERY_MASK) >= PERIPHERY_MIN, F.col("pve_gm"))).alias("s_peri"),
+        F.sum(F.when(F.col(VENTRICLE_MASK) > 0, F.col("pve_csf"))).alias("s_vent"))
 
 
 def tissue_volumes_from(subjects: DataFrame, sums: DataFrame) -> DataFrame:
@@ -100,18 +96,14 @@ def tissue_volumes_of(voxels: DataFrame, grid: DataFrame) -> DataFrame:
     return tissue_volumes_from(tissue_subjects(grid), tissue_sums(voxels))
 
 
-def source_key(tables_dir: str) -> str:
-    """A short stable name for a set of input tables, to keep their results apart."""
-    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def incremental_by_subject(spark: SparkSession, compute, subjects: DataFrame, path: str,
-                           waves: int = 4) -> DataFrame:
+                           waves: int = 1) -> DataFrame:
     """Compute per-subject results only for subjects not yet stored under ``path``.
 
     Subjects are processed in ``waves`` hash buckets, each appended as its own
     commit, so a job stopped part-way keeps the finished buckets and a rerun does
-    only the rest. ``compute`` maps a DataFrame of ids to result rows keyed by ``id``.
+    only the rest. Every wave reads the input once. ``compute`` maps a DataFrame of ids to
+    result rows keyed by ``id``.
     """
     try:
         done = spark.read.parquet(path).select("id")
@@ -121,15 +113,16 @@ def incremental_by_subject(spark: SparkSession, compute, subjects: DataFrame, pa
     if done is not None:
         todo = todo.join(done, "id", "left_anti")
     for wave in range(waves):
-        part = todo.filter(F.pmod(F.hash("id"), F.lit(waves)) == wave)
+        part = todo if waves == 1 else todo.filter(F.pmod(F.hash("id"), F.lit(waves)) == wave)
         compute(part).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
 def tissue_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tissue volumes per subject; subjects already measured are skipped on a rerun."""
+    """Tissue volumes per subject; subjects already measured are skipped on a rerun, until
+    the voxel or grid files change."""
     voxels, grid = _tables(spark, tables_dir, "voxels", "grid")
-    path = output_dir(spark, "tissue_volumes", source_key(tables_dir))
+    path = output_dir(spark, "tissue_volumes", input_key(spark, tables_dir, "voxels", "grid"))
     subjects = grid.filter(F.col("image").isin(list(TISSUE_IMAGES.values()))).select("id")
 
     def compute(ids: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -84,6 +85,12 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, "output", *parts)
 
 
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder below ``output_dir`` for the results of one run; earlier runs keep theirs."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return output_dir(spark, *parts, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def cut_lineage(df):
     """Reliable checkpoint into the shared work folder (``spark.checkpoint.dir`` where the
     cluster names one), so that a lost executor re-reads the stored rows."""

@@ -7,6 +7,7 @@ every later step.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from collections.abc import Callable
 
@@ -33,12 +34,38 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one study table from ``<tables_dir>/<name>.parquet`` with its schema."""
+    """Read one study table with its schema from ``<tables_dir>/<name>.parquet``, or, where
+    there is none, from the header CSV ``<name>.csv`` beside it."""
     schema = schema or schemas.TABLES[name]
+    csv = posixpath.join(tables_dir, f"{name}.csv")
+    if not path_exists(spark, table_path(tables_dir, name)) and path_exists(spark, csv):
+        return read_csv_table(spark, csv, schema)
     df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
     return nan_to_null(df)
 
 
+def source_key(tables_dir: str) -> str:
+    """A short stable name for a folder of input tables, to keep their stored tables apart."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def input_key(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A short name for the given tables as they are now: their files' paths, sizes and times.
+
+    Results stored under it are found again until a file is changed, added or removed.
+    """
+    digest = hashlib.sha1()
+    for name in names:
+        path = table_path(tables_dir, name)
+        stored = spark.read.parquet(path) if path_exists(spark, path) else spark.read.text(
+            posixpath.join(tables_dir, f"{name}.csv"))
+        files = stored.select("_metadata.file_path", "_metadata.file_size",
+                                                "_metadata.file_modification_time").distinct()
+        count, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first()
+        digest.update(f"{path} {count} {total}\n".encode())
+    return digest.hexdigest()[:12]
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Header CSV with empty and ``NA`` cells as missing."""
     df = (
@@ -60,11 +87,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
         writer.format(fmt).save(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def cached_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -73,6 +98,6 @@ def cached_table(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     The re-read cuts the lineage, so later stages restart from the saved table after
     an executor loss instead of recomputing ``build``.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, posixpath.join(path, "_SUCCESS")):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_frames_match, spark_rows
+from pyspark.sql import functions as F
 from study_tables import duck
 
 from brainframe.plans import inventory as I
-from brainframe.sources.versioned import latest_version, read_version
+from brainframe.sources.versioned import latest_version, read_version, write_version
 
 CASES = [
     ("parse_file_paths", I.PARSE_FILE_PATHS_SQL),
@@ -45,9 +46,9 @@ def test_path_parsing_edge_cases(spark):
     assert got["/x/s4/T1/.hidden"].stem == ""
 
 
-def test_review_round_resets_flags_and_keeps_versions(spark, sf001):
-    store = I.output_dir(spark, "control", "bet_parameters")
-    flagged = I.review_round(spark, sf001).toPandas()
+def test_review_round_resets_flags_and_keeps_versions(spark, sf001, tmp_path):
+    store = str(tmp_path / "bet")
+    flagged = I.review_round(spark, sf001, store).toPandas()
     assert len(flagged) > 0 and (flagged.n_flagged == len(flagged)).all()
     latest = read_version(spark, store).toPandas()
     assert (latest.adjust == 0).all() and len(latest) == len(flagged)
@@ -58,3 +59,16 @@ def test_review_round_resets_flags_and_keeps_versions(spark, sf001):
     none = I.review_round_of(read_version(spark, store), store)
     assert none.count() == 0
     assert latest_version(spark, store) == newest
+
+
+def test_a_later_run_keeps_reviewed_settings(spark, sf001, tmp_path):
+    store = str(tmp_path / "bet")
+    first = I.review_round(spark, sf001, store).select("path_id").first().path_id
+    edited = read_version(spark, store).withColumn("adjust", (F.col("path_id") == first).cast("int")).withColumn(
+        "f", F.when(F.col("path_id") == first, 0.1).otherwise(F.col("f")))
+    write_version(edited, store)
+    assert I.bet_parameter_table(spark, sf001, store).where("f = 0.1").count() == 1
+    again = I.review_round(spark, sf001, store).collect()
+    assert [(r.path_id, r.f, r.n_flagged) for r in again] == [(first, 0.1, 1)]
+    assert I.review_round(spark, sf001, store).count() == 0
+    assert I.bet_parameter_table(spark, sf001, store).where("f = 0.1").count() == 1
