@@ -34,8 +34,11 @@ from pyspark.sql import types as T
 
 from brainframe.operators import linalg
 
-# Rows per chunk: bounds the replicate-by-row weight block a task builds.
-CHUNK_ROWS = 2000
+# Rows per chunk, the part of a model that one task works through. Each chunk gives one row
+# of sums per replicate, so larger chunks shuffle less.
+CHUNK_ROWS = 200_000
+# Rows of a chunk that are weighted at once.
+ROW_BLOCK = 2000
 # Replicates drawn per block inside a task.
 REPLICATE_BLOCK = 500
 
@@ -118,12 +121,13 @@ def replicate_moments(rows: DataFrame, keys: Sequence[str], terms: Sequence[str]
             chunk = int(pdf.loc[0, "_chunk"])
             rng = np.random.default_rng([seed, key_seed(key_vals), chunk + 1])
             prods = products(pdf)
-            frames = []
-            for start in range(0, replicates, REPLICATE_BLOCK):
-                b = min(REPLICATE_BLOCK, replicates - start)
-                w = rng.poisson(1.0, size=(b, len(pdf))).astype(float)
-                frames.append(emit(key_vals, w @ prods, start))
-            return pd.concat(frames, ignore_index=True)
+            sums = np.zeros((replicates, len(names)))
+            for row in range(0, len(prods), ROW_BLOCK):
+                block = prods[row:row + ROW_BLOCK]
+                for start in range(0, replicates, REPLICATE_BLOCK):
+                    b = min(REPLICATE_BLOCK, replicates - start)
+                    sums[start:start + b] += rng.poisson(1.0, size=(b, len(block))).astype(float) @ block
+            return emit(key_vals, sums, 0)
 
         partial = data.groupBy(*keys, "_chunk").applyInPandas(weigh, out_schema)
     elif method == "multinomial":
@@ -138,13 +142,16 @@ def replicate_moments(rows: DataFrame, keys: Sequence[str], terms: Sequence[str]
             counts = np.asarray(tot["_totals"].iloc[0], dtype=np.int64)
             rng = np.random.default_rng([seed, key_seed(key_vals), chunk + 1])
             prods = products(pdf)
-            uniform = np.full(len(pdf), 1.0 / len(pdf))
-            frames = []
-            for start in range(0, replicates, REPLICATE_BLOCK):
-                block = counts[start:start + REPLICATE_BLOCK]
-                w = rng.multinomial(block, uniform).astype(float)
-                frames.append(emit(key_vals, w @ prods, start))
-            return pd.concat(frames, ignore_index=True)
+            blocks = [prods[row:row + ROW_BLOCK] for row in range(0, len(prods), ROW_BLOCK)]
+            # As between chunks: first how many draws fall into each block, then which rows.
+            drawn = rng.multinomial(counts, [len(block) / len(prods) for block in blocks])
+            sums = np.zeros((replicates, len(names)))
+            for k, block in enumerate(blocks):
+                uniform = np.full(len(block), 1.0 / len(block))
+                for start in range(0, replicates, REPLICATE_BLOCK):
+                    part = slice(start, min(start + REPLICATE_BLOCK, replicates))
+                    sums[part] += rng.multinomial(drawn[part, k], uniform).astype(float) @ block
+            return emit(key_vals, sums, 0)
 
         partial = (data.groupBy(*keys, "_chunk")
                    .cogroup(totals.groupBy(*keys, "_chunk")).applyInPandas(draw, out_schema))
@@ -160,8 +167,8 @@ def solve_moments(m: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
     """Batched least squares from stacked moment rows.
 
     Returns (coefficients N x p, weight totals per term N x p). Terms with no weight
-    (a dummy whose level drew no rows) get NaN; other singular systems fall back to
-    an ordered aliasing check per replicate.
+    (a dummy whose level drew no rows) get NaN; replicates whose terms depend on each other,
+    exactly or nearly, get an ordered aliasing check.
     """
     pairs = upper_pairs(p + 1)
     n = m.shape[0]
@@ -181,12 +188,21 @@ def solve_moments(m: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
     idx = np.where(empty)
     a[idx[0], idx[1], idx[1]] = 1.0
     b = np.where(empty, 0.0, xty)
+    # Terms are scaled alike; the inverse's diagonal then tells how close each term is to a
+    # combination of the others.
+    scale = np.sqrt(np.einsum("nii->ni", a))
+    scaled = a / (scale[:, :, None] * scale[:, None, :])
     try:
-        coef = np.linalg.solve(a, b[..., None])[..., 0]
+        inverse = np.linalg.inv(scaled)
     except np.linalg.LinAlgError:
-        coef = np.empty((n, p))
+        inverse = np.full_like(scaled, np.inf)
         for r in range(n):
-            est, _, _, _ = linalg.solve(xtx[r], xty[r], float(yty[r]), float(xtx[r, 0, 0]))
-            coef[r] = est
+            if np.linalg.matrix_rank(scaled[r], hermitian=True) == p:
+                inverse[r] = np.linalg.inv(scaled[r])
+    worst = np.abs(np.einsum("nii->ni", inverse)).max(axis=1)
+    with np.errstate(invalid="ignore"):
+        coef = (inverse @ (b / scale)[..., None])[..., 0] / scale
+    for r in np.nonzero(~(worst < 1 / linalg.ALIAS_TOL))[0]:
+        coef[r] = linalg.solve(xtx[r], xty[r], float(yty[r]), float(xtx[r, 0, 0]))[0]
     coef[empty] = np.nan
     return coef, weights

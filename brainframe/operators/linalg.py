@@ -84,15 +84,18 @@ def solve(xtx: np.ndarray, xty: np.ndarray, yty: float, n: float, tol: float = A
     return est, se, df, rank
 
 
-def coefficient_rows(xtx_flat, xty, yty, n, terms: list[str], null_without_df: bool = True):
-    """Per-term (term, estimate, se, t, p, df, rank) tuples for one fit."""
+def coefficient_rows(xtx_flat, xty, yty, n, terms: list[str]):
+    """Per-term (term, estimate, se, t, p, df, rank) tuples for one fit.
+
+    Aliased terms have no estimate; without degrees of freedom estimates have no error.
+    """
     p = len(terms)
     xtx = unpack_upper(xtx_flat, p)
     est, se, df, rank = solve(xtx, np.asarray(xty, dtype=float), float(yty), float(n))
     rows = []
     for i, term in enumerate(terms):
         e, s = est[i], se[i]
-        if np.isnan(e) or (null_without_df and df <= 0):
+        if np.isnan(e):
             rows.append((term, None, None, None, None, df, rank))
             continue
         if np.isnan(s) or s <= 0:

@@ -56,8 +56,7 @@ COEF_FIELDS = [
 ]
 
 
-def solve_cross_products(cp: DataFrame, by: Sequence[str], terms: Sequence[str],
-                         null_without_df: bool = True) -> DataFrame:
+def solve_cross_products(cp: DataFrame, by: Sequence[str], terms: Sequence[str]) -> DataFrame:
     """Long coefficient table (by..., term, estimate, se, t, p, n, df, rank)."""
     by = list(by)
     key_fields = [f for f in cp.schema.fields if f.name in by]
@@ -71,7 +70,7 @@ def solve_cross_products(cp: DataFrame, by: Sequence[str], terms: Sequence[str],
                 r = row._asdict()
                 keys = [r[b] for b in by]
                 for term, est, se, t, p, df, rank in coefficient_rows(
-                        r["xtx"], r["xty"], r["yty"], r["n"], term_list, null_without_df):
+                        r["xtx"], r["xty"], r["yty"], r["n"], term_list):
                     out.append([*keys, term, est, se, t, p, float(r["n"]), int(df), int(rank)])
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
@@ -79,10 +78,10 @@ def solve_cross_products(cp: DataFrame, by: Sequence[str], terms: Sequence[str],
 
 
 def grouped_ols(df: DataFrame, by: Sequence[str], y: Column, terms: Sequence[tuple[str, Column]],
-                weight: Column | None = None, null_without_df: bool = True) -> DataFrame:
+                weight: Column | None = None) -> DataFrame:
     """Fit ``y ~ terms`` within each group; returns the long coefficient table."""
     cp = cross_products(df, by, y, terms, weight)
-    return solve_cross_products(cp, by, [n for n, _ in terms], null_without_df)
+    return solve_cross_products(cp, by, [n for n, _ in terms])
 
 
 def linear_predictor(coef_wide_prefix: str, terms: Sequence[tuple[str, Column]]) -> Column:

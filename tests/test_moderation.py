@@ -121,3 +121,26 @@ def test_slopes_table_columns(spark, design):
     assert len(pdf) == 96
     ok = pdf.dropna(subset=["lower_ci_burden0"])
     assert (ok.lower_ci_burden0 <= ok.upper_ci_burden0).all()
+
+
+def test_replicates_that_cannot_be_solved():
+    # One replicate's terms depend on each other, exactly or nearly; its neighbours are sound.
+    rng = np.random.default_rng(1)
+    good = np.column_stack([np.ones(30), rng.normal(size=(30, 2)), rng.normal(size=30)])
+    for gap in (0.0, 1e-9):
+        bad = good.copy()
+        bad[:, 2] = 2 * bad[:, 1] + gap * rng.normal(size=30)
+        moments = np.array([[v[:, i] @ v[:, j] for i, j in bootstrap.upper_pairs(4)] for v in (good, bad, good)])
+        coef, _ = bootstrap.solve_moments(moments, 3)
+        assert np.allclose(coef[[0, 2]], np.linalg.lstsq(good[:, :3], good[:, 3], rcond=None)[0])
+        assert np.isnan(coef[1, 2])
+        assert np.allclose(coef[1, :2], np.linalg.lstsq(bad[:, :2], bad[:, 3], rcond=None)[0])
+
+
+def test_blocks_of_a_chunk_draw_every_row_alike(spark, monkeypatch):
+    monkeypatch.setattr(bootstrap, "ROW_BLOCK", 7)
+    rows = spark.createDataFrame([("a", 1.0, float(i)) for i in range(50)], "m string, c double, y double")
+    sums = bootstrap.replicate_moments(rows, ["m"], ["c"], "y", 2000, 3).toPandas()
+    assert len(sums) == 2000 and (sums["m0_0"] == 50).all()
+    means = sums["m0_1"] / 50
+    assert abs(means.mean() - 24.5) < 0.2 and abs(means.std() - 14.43 / math.sqrt(50)) < 0.15

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import time
 
 import numpy as np
 import pytest
@@ -128,12 +129,51 @@ def test_residuals_match_lstsq(spark, sf001, cohort_pdf):
         assert abs(merged[m].sum()) < 1e-6 * np.abs(want).sum()
 
 
-def test_correlation_differences_shape(spark, sf001):
+def test_partial_correlations_match_numpy(spark, sf001, cohort_pdf):
+    got = S.partial_marker_correlations(spark, sf001).toPandas()
+    assert len(got) == 360
+    x = np.column_stack([np.ones(len(cohort_pdf))] + [cohort_pdf[c].astype(float) for c in S.COVARIATES])
+    y = cohort_pdf[S.MARKERS].astype(float).to_numpy()
+    left = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    for row in got.itertuples():
+        own = left[(cohort_pdf.csvd_level == row.burden_level).to_numpy()]
+        assert row.n == len(own)
+        if len(own) > 2:
+            r = np.corrcoef(own[:, S.MARKERS.index(row.marker1)], own[:, S.MARKERS.index(row.marker2)])[0, 1]
+            assert math.isclose(row.r, r, rel_tol=1e-6, abs_tol=1e-8)
+
+
+def test_correlation_differences_match_numpy(spark, sf001, cohort_pdf):
     got = S.correlation_differences(spark, sf001).toPandas()
     assert len(got) == 120
-    assert got.columns[0] == "marker1" and got.columns[-1] == "mo_mi_p_value"
-    ok = got.dropna(subset=["a_mo_p_value"])
-    assert ((ok.a_mo_p_value > 0) & (ok.a_mo_p_value <= 1)).all()
+    groups = {level[:2].lower(): g for level, g in cohort_pdf.groupby("csvd_level")}
+    checked = 0
+    for row in got.to_dict("records"):
+        for a, b, name in [("ad", "mo", "a_mo"), ("ad", "mi", "a_mi"), ("mo", "mi", "mo_mi")]:
+            one, two = groups.get(a, []), groups.get(b, [])
+            if min(len(one), len(two)) <= 3:
+                continue
+            z = [math.atanh(np.corrcoef(g[row["marker1"]], g[row["marker2"]])[0, 1]) for g in (one, two)]
+            test = (z[0] - z[1]) / math.sqrt(1 / (len(one) - 3) + 1 / (len(two) - 3))
+            assert math.isclose(row[f"{name}_p_value"], math.erfc(abs(test) / math.sqrt(2)), rel_tol=1e-6, abs_tol=1e-12)
+            checked += 1
+    assert checked
+
+
+def test_residuals_without_degrees_of_freedom(spark):
+    rows = [(i, "Mild", float(i * i), float(i)) for i in range(2)]
+    table = spark.createDataFrame(rows, "id long, csvd_level string, marker double, age double")
+    assert all(abs(r.marker) < 1e-9 for r in S.residualize(table, ["marker"], ["age"]).collect())
+
+
+def test_fisher_on_a_large_table_with_a_rare_value():
+    # A 2 x 2 table is hypergeometric.
+    chances = [math.comb(500, k) * math.comb(1004, 4 - k) / math.comb(1504, 4) for k in range(5)]
+    want = sum(p for p in chances if p <= chances[4] * (1 + 1e-7))
+    start = time.perf_counter()
+    assert math.isclose(fisher_exact([[496, 4], [1004, 0]]), want, rel_tol=1e-6)
+    assert 0 < fisher_exact([[300, 198, 2], [250, 251, 1], [310, 191, 1]]) < 1
+    assert time.perf_counter() - start < 1
 
 
 def test_describe_continuous_matches_pandas(spark, sf001, cohort_pdf):
