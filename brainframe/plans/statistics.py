@@ -91,19 +91,19 @@ def correlation_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_result(diffs, "correlation_differences")
 
 
-def _described(cohort: DataFrame) -> DataFrame:
+def described(cohort: DataFrame) -> DataFrame:
     return cleaning.convert_units(cohort, REPORTED_VOLUMES, 1000.0)
 
 
 def describe_cohort_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean (SD) of continuous cohort variables by burden level and overall, with ANOVA."""
-    cohort = _described(cohort_input(spark, tables_dir, reused=True))
+    cohort = described(cohort_input(spark, tables_dir, reused=True))
     variables = describe.numeric_columns(cohort, ["id"])
     return describe.describe_continuous(cohort, "csvd_level", BURDEN_LEVELS, variables, categorical=["sex"])
 
 
 def describe_cohort_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and percentages of categorical cohort variables, with chi-square or Fisher tests."""
-    cohort = _described(cohort_input(spark, tables_dir, reused=True))
+    cohort = described(cohort_input(spark, tables_dir, reused=True))
     variables = describe.numeric_columns(cohort, ["id"])
     return describe.describe_categorical(cohort, "csvd_level", BURDEN_LEVELS, variables, labels=SEX_LABELS)

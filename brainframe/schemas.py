@@ -50,6 +50,7 @@ AFFINE = _struct(("id", _L), ("matrix", T.ArrayType(_D)))
 DISPLACEMENT = _struct(
     ("id", _L), ("x", _I), ("y", _I), ("z", _I), ("ux", _D), ("uy", _D), ("uz", _D),
 )
+REGION_REPORTS = _struct(("id", _L), ("atlas", _S), ("text", _S))
 
 TABLES = {
     "demographics": DEMOGRAPHICS,
@@ -64,4 +65,5 @@ TABLES = {
     "gradients": GRADIENTS,
     "affine": AFFINE,
     "displacement": DISPLACEMENT,
+    "region_reports": REGION_REPORTS,
 }

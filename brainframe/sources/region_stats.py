@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brainframe.sources.tables import read_table
+
 STATS_COLUMNS = ["region", "field", "value"]
 
 
@@ -22,9 +24,8 @@ def parse_region_stats(texts: DataFrame, text: str = "text") -> DataFrame:
     rows; a missing final newline changes nothing."""
     keys = [c for c in texts.columns if c != text]
     lines = texts.select(*keys, F.posexplode(F.split(F.col(text), r"\r?\n")).alias("line_pos", "line"))
-    lines = lines.filter(F.trim("line") != "")
     fields = lines.select(*keys, (F.col("line_pos") + 1).alias("region"),
-                          F.posexplode(F.split(F.trim("line"), r"\s+")).alias("field_pos", "token"))
+                          F.posexplode(F.regexp_extract_all("line", F.lit(r"(\S+)"))).alias("field_pos", "token"))
     return fields.select(*keys, F.col("region").cast("int"), (F.col("field_pos") + 1).cast("int").alias("field"),
                          F.col("token").try_cast("double").alias("value"))
 
@@ -37,3 +38,8 @@ def read_region_stats(spark: SparkSession, path: str) -> DataFrame:
     """
     texts = spark.read.text(path, wholetext=True).select("*", F.col("_metadata.file_path").alias("path"))
     return parse_region_stats(texts.withColumnRenamed("value", "text"))
+
+
+def region_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region statistics of every subject and parcellation in the ``region_reports`` table."""
+    return parse_region_stats(read_table(spark, tables_dir, "region_reports"))

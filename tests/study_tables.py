@@ -9,6 +9,7 @@ import duckdb
 STUDY_TABLES = [
     "demographics", "cognition", "volumes", "regional", "files", "subject_texts",
     "voxels", "grid", "atlas", "gradients", "affine", "displacement",
+    "region_reports",
 ]
 
 
