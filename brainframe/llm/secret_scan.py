@@ -163,10 +163,6 @@ def redact_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame
     return documents.withColumn(text_column, redacted(text_column))
 
 
-def span_list(spans: list[tuple[str, int, int]]) -> str:
-    return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-
-
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of secrets in every document, with a digest of the pattern matches."""
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
