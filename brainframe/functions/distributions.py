@@ -143,16 +143,6 @@ def normal_two_sided_p(z: pd.Series) -> pd.Series:
     return _vectorize(normal_two_sided, z)
 
 
-@F.pandas_udf(T.DoubleType())
-def f_upper_p(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
-    return _vectorize(f_upper, f, d1, d2)
-
-
-@F.pandas_udf(T.DoubleType())
-def chi2_upper_p(x: pd.Series, k: pd.Series) -> pd.Series:
-    return _vectorize(chi2_upper, x, k)
-
-
 def nan_to_null_col(c):
     """pandas UDFs return NaN for "undefined"; turn it back into NULL."""
     return F.nanvl(c, F.lit(None).cast("double"))

@@ -16,10 +16,11 @@ def column_range(df: DataFrame, first: str, last: str) -> list[str]:
     return names[names.index(first): names.index(last) + 1]
 
 
-def select_range(df: DataFrame, first: str, last: str, drop: bool = False) -> DataFrame:
-    """Keep (or drop) the positional range first..last."""
+def select_range(df: DataFrame, first: str, last: str, drop: bool = False,
+                 rename: dict[str, str] | None = None) -> DataFrame:
+    """Keep (or drop) the positional range first..last, then rename columns."""
     rng = column_range(df, first, last)
-    return df.drop(*rng) if drop else df.select(*rng)
+    return (df.drop(*rng) if drop else df.select(*rng)).withColumnsRenamed(rename or {})
 
 
 def sentinel_to_null(df: DataFrame, cols: Sequence[str], sentinel=0) -> DataFrame:

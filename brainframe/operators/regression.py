@@ -82,12 +82,3 @@ def grouped_ols(df: DataFrame, by: Sequence[str], y: Column, terms: Sequence[tup
     """Fit ``y ~ terms`` within each group; returns the long coefficient table."""
     cp = cross_products(df, by, y, terms, weight)
     return solve_cross_products(cp, by, [n for n, _ in terms])
-
-
-def linear_predictor(coef_wide_prefix: str, terms: Sequence[tuple[str, Column]]) -> Column:
-    """sum(b_term * x_term) with coefficients in columns ``<prefix><i>``; NULL b counts as 0."""
-    total = None
-    for i, (_, expr) in enumerate(terms):
-        piece = F.coalesce(F.col(f"{coef_wide_prefix}{i}"), F.lit(0.0)) * expr
-        total = piece if total is None else total + piece
-    return total

@@ -40,18 +40,6 @@ def within_sd_flag(value: Column, mean: Column, sd: Column, k: float) -> Column:
     return F.abs(value - mean) <= F.lit(k) * sd
 
 
-def trim_outliers(df: DataFrame, x: str, y: str, by: Sequence[str] = (), k: float = 3.0,
-                  rule: str = "or") -> DataFrame:
-    """Keep rows where x or (rule "and": and) y lies within k sample SDs of its mean."""
-    stats = moments(df, [x, y], by)
-    out = _attach(df, stats, by)
-    fx = within_sd_flag(F.col(x), F.col(f"__mean_{x}"), F.col(f"__sd_{x}"), k)
-    fy = within_sd_flag(F.col(y), F.col(f"__mean_{y}"), F.col(f"__sd_{y}"), k)
-    keep = (fx | fy) if rule == "or" else (fx & fy)
-    return out.filter(F.coalesce(keep, F.lit(False))).drop(
-        *[f"__mean_{c}" for c in (x, y)], *[f"__sd_{c}" for c in (x, y)])
-
-
 def fdr_adjust(df: DataFrame, p_cols: Sequence[str], by: Sequence[str], suffix: str = "_fdr") -> DataFrame:
     """Benjamini-Hochberg adjusted copies of p columns within ``by`` groups.
 

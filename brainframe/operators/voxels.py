@@ -13,8 +13,6 @@ execution measures them small and shuffles on the voxel key otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +60,3 @@ def voxelwise(a: DataFrame, b: DataFrame, op: str, a_col: str = "a", b_col: str
     else:
         raise ValueError(f"unknown voxelwise operation {op!r}")
     return j.select(*VOXEL_KEY, value.alias("value"))
-
-
-def sums_by(voxels: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    return voxels.groupBy(*keys).agg(F.sum(value).alias(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from brainframe.operators import cleaning
 from brainframe.operators.reshape import attach, nest, stack_results, unnest
 from brainframe.sources.listing import scan_files
 
@@ -52,3 +53,9 @@ def test_natural_join_on_shared_names(spark):
     b = spark.createDataFrame([(1, "x", "p"), (1, "x", "q"), (3, "z", "r")], "id int, k string, w string")
     got = sorted(tuple(r) for r in natural_join(a, b).collect())
     assert got == [(1, "x", 1.0, "p"), (1, "x", 1.0, "q"), (1, "x", 2.0, "p"), (1, "x", 2.0, "q")]
+
+
+def test_select_range_by_position(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4)], "id int, mmse int, moca int, cdt int")
+    assert cleaning.select_range(df, "mmse", "moca", rename={"moca": "MoCA"}).columns == ["mmse", "MoCA"]
+    assert cleaning.select_range(df, "mmse", "moca", drop=True).columns == ["id", "cdt"]
