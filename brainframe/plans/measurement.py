@@ -179,8 +179,12 @@ def lesion_mask_of(voxels: DataFrame) -> DataFrame:
 
 
 def lesion_volume_of(voxels: DataFrame, grid: DataFrame) -> DataFrame:
+    return lesion_volume_from(grid, lesion_mask_of(voxels).groupBy("id").agg(F.count(F.lit(1)).alias("voxels")))
+
+
+def lesion_volume_from(grid: DataFrame, counts: DataFrame) -> DataFrame:
+    """Lesion volumes from ``counts(id, voxels)``; subjects without a count have 0."""
     subjects = V.voxel_size(grid, LESION_IMAGE)
-    counts = lesion_mask_of(voxels).groupBy("id").agg(F.count(F.lit(1)).alias("voxels"))
     out = subjects.join(counts, "id", "left").withColumn("voxels", F.coalesce("voxels", F.lit(0)).cast("long"))
     return out.select("id", "voxels", (F.col("voxels") * F.col("voxel_mm3")).alias("mm3"))
 
