@@ -166,43 +166,30 @@ def replicate_moments(rows: DataFrame, keys: Sequence[str], terms: Sequence[str]
 def solve_moments(m: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
     """Batched least squares from stacked moment rows.
 
-    Returns (coefficients N x p, weight totals per term N x p). Terms with no weight
-    (a dummy whose level drew no rows) get NaN; replicates whose terms depend on each other,
-    exactly or nearly, get an ordered aliasing check.
+    Returns (coefficients N x p, weight totals per term N x p). Terms are taken in order by
+    elimination, in all replicates at once. A term with no weight (a dummy whose level drew
+    no rows), or one that the terms before it determine, exactly or nearly, gets NaN.
     """
-    pairs = upper_pairs(p + 1)
     n = m.shape[0]
     full = np.zeros((n, p + 1, p + 1))
-    for k, (i, j) in enumerate(pairs):
+    for k, (i, j) in enumerate(upper_pairs(p + 1)):
         full[:, i, j] = m[:, k]
         full[:, j, i] = m[:, k]
-    xtx = full[:, :p, :p].copy()
-    xty = full[:, :p, p].copy()
-    yty = full[:, p, p].copy()
     weights = full[:, 0, :p].copy()
-    diag = np.einsum("nii->ni", xtx)
+    diag = np.einsum("nii->ni", full)[:, :p]
     empty = diag <= 1e-12 * np.maximum(diag.max(axis=1, keepdims=True), 1e-300)
-    a = xtx.copy()
-    a[np.broadcast_to(empty[:, :, None], a.shape)] = 0.0
-    a[np.broadcast_to(empty[:, None, :], a.shape)] = 0.0
-    idx = np.where(empty)
-    a[idx[0], idx[1], idx[1]] = 1.0
-    b = np.where(empty, 0.0, xty)
-    # Terms are scaled alike; the inverse's diagonal then tells how close each term is to a
-    # combination of the others.
-    scale = np.sqrt(np.einsum("nii->ni", a))
-    scaled = a / (scale[:, :, None] * scale[:, None, :])
-    try:
-        inverse = np.linalg.inv(scaled)
-    except np.linalg.LinAlgError:
-        inverse = np.full_like(scaled, np.inf)
-        for r in range(n):
-            if np.linalg.matrix_rank(scaled[r], hermitian=True) == p:
-                inverse[r] = np.linalg.inv(scaled[r])
-    worst = np.abs(np.einsum("nii->ni", inverse)).max(axis=1)
-    with np.errstate(invalid="ignore"):
-        coef = (inverse @ (b / scale)[..., None])[..., 0] / scale
-    for r in np.nonzero(~(worst < 1 / linalg.ALIAS_TOL))[0]:
-        coef[r] = linalg.solve(xtx[r], xty[r], float(yty[r]), float(xtx[r, 0, 0]))[0]
-    coef[empty] = np.nan
-    return coef, weights
+    scale = np.sqrt(np.where(empty, 1.0, diag))
+    left = full[:, :p, :] / scale[:, :, None]
+    left[:, :, :p] /= scale[:, None, :]
+    taken = np.zeros((n, p), dtype=bool)
+    for k in range(p):
+        # What is left of the term's unit length after the terms before it.
+        pivot = left[:, k, k]
+        use = (pivot > linalg.ALIAS_TOL) & ~empty[:, k]
+        taken[:, k] = use
+        row = left[:, k, :] / np.where(use, pivot, 1.0)[:, None]
+        factor = np.where(use[:, None], left[:, :, k], 0.0)
+        factor[:, k] = 0.0
+        left -= factor[:, :, None] * row[:, None, :]
+        left[:, k, :] = np.where(use[:, None], row, left[:, k, :])
+    return np.where(taken, left[:, :, p] / scale, np.nan), weights
