@@ -59,6 +59,9 @@ COHORT_COLUMNS = [
     "ptau181", "ptau_ratio", "nfl", "gfap", "abeta_status", "mmse", "moca",
     "em", "isp", "lf", "ef", "vs",
 ]
+# Columns whose absence excludes a subject for want of images or of cognitive tests.
+IMAGING_COLUMNS = ["gmv", "wmv", "csfv", "icv", "wmhv"]
+COGNITION_COLUMNS = ["mmse", "moca", *DOMAINS]
 
 
 def burden_band(c) -> Column:
@@ -89,18 +92,11 @@ def scale_volumes(volumes: DataFrame) -> DataFrame:
     return out.drop("vscale")
 
 
-def assemble_cohort(demographics: DataFrame, volumes: DataFrame, cognition: DataFrame,
-                    cleaned_cognition: bool = False) -> DataFrame:
-    """The 27-column analytic cohort (see the module docstring for the order of steps).
-
-    ``cleaned_cognition`` says the scores already had their zeros turned into NULL
-    and empty rows removed (as the imputed sheet has).
-    """
-    cog = cognition if cleaned_cognition else clean_cognition(cognition)
-    vol = scale_volumes(volumes)
+def derive_columns(demographics: DataFrame, volumes: DataFrame, cognition: DataFrame) -> DataFrame:
+    """Every joined subject row with its derived columns, before any eligibility rule."""
     # Left joins on id; repeated ids pair every way, as a relational join does.
-    joined = demographics.join(vol, on="id", how="left").join(cog, on="id", how="left")
-    derived = joined.withColumns({
+    joined = demographics.join(scale_volumes(volumes), on="id", how="left").join(cognition, on="id", how="left")
+    return joined.withColumns({
         "sex": C.flag(F.col("sex") == F.lit("M")),
         "age": C.age_at("date_birth", "date_mri"),
         "abeta_status": C.flag(F.col("abeta42") >= F.lit(ABETA42_CUTOFF)),
@@ -108,11 +104,57 @@ def assemble_cohort(demographics: DataFrame, volumes: DataFrame, cognition: Data
         "ptau_ratio": C.ratio("ptau181", "abeta42"),
         "csvd_level": burden_band("vascular_burden"),
     })
+
+
+def score_domains(rows: DataFrame) -> DataFrame:
+    """Cap, invert and standardise the test scores over ``rows`` and add the domain composites."""
+    capped = cleaning.reciprocal(cleaning.cap(rows, SCORE_CAPS), TIMED_TESTS)
+    return cleaning.composite(stats.standardize(capped, standardized_scores()), DOMAINS)
+
+
+def assemble_cohort(demographics: DataFrame, volumes: DataFrame, cognition: DataFrame,
+                    cleaned_cognition: bool = False) -> DataFrame:
+    """The 27-column analytic cohort (see the module docstring for the order of steps).
+
+    ``cleaned_cognition`` says the scores already had their zeros turned into NULL
+    and empty rows removed (as the imputed sheet has).
+    """
+    cog = cognition if cleaned_cognition else clean_cognition(cognition)
+    derived = derive_columns(demographics, volumes, cog)
     eligible = derived.filter((F.col("location") == F.lit(SITE)) & (F.col("nfl") <= F.lit(NFL_MAX)))
-    capped = cleaning.reciprocal(cleaning.cap(eligible, SCORE_CAPS), TIMED_TESTS)
-    scaled = stats.standardize(capped, standardized_scores())
-    with_domains = cleaning.composite(scaled, DOMAINS)
-    return cleaning.complete_cases(with_domains.select(*COHORT_COLUMNS).distinct())
+    return cleaning.complete_cases(score_domains(eligible).select(*COHORT_COLUMNS).distinct())
+
+
+def attrition_of(demographics: DataFrame, volumes: DataFrame, cognition: DataFrame) -> DataFrame:
+    """(position, step, subjects, excluded): distinct subjects left after each cohort rule.
+
+    Each row gets the number of rules it passes in order, each subject the best of its rows,
+    so one pass counts every step. A missing value fails a rule.
+    """
+    derived = derive_columns(demographics, volumes, clean_cognition(cognition))
+    at_site = F.coalesce(F.col("location") == F.lit(SITE), F.lit(False))
+    eligible = at_site & F.coalesce(F.col("nfl") <= F.lit(NFL_MAX), F.lit(False))
+    # Scores of other rows are blanked, so that standardising sees the eligible rows only.
+    scored = score_domains(derived.withColumns(
+        {c: F.when(eligible, F.col(c)) for c in standardized_scores()}))
+
+    def present(columns) -> Column:
+        return F.forall(F.array(*(F.col(c).isNotNull() for c in columns)), lambda known: known)
+
+    rules = {
+        "enrolled": F.lit(True), "site": at_site, "nfl": eligible, "imaging": present(IMAGING_COLUMNS),
+        "cognition": present(COGNITION_COLUMNS), "complete": present(COHORT_COLUMNS),
+    }
+    passed, so_far = F.lit(0), F.lit(True)
+    for rule in rules.values():
+        so_far = so_far & rule
+        passed = passed + so_far.cast("int")
+    best = scored.groupBy("id").agg(F.max(passed).alias("passed"))
+    counts = best.agg(*(F.count_if(F.col("passed") >= k).alias(step) for k, step in enumerate(rules, 1)))
+    steps = list(rules)
+    return counts.select(F.inline(F.array(*(F.struct(
+        F.lit(k).alias("position"), F.lit(step).alias("step"), F.col(step).alias("subjects"),
+        (F.col(steps[max(k - 2, 0)]) - F.col(step)).alias("excluded")) for k, step in enumerate(steps, 1)))))
 
 
 def read_cohort_inputs(spark: SparkSession, tables_dir: str):
@@ -155,6 +197,11 @@ def build_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_result(cohort_frame(spark, tables_dir), "cohort")
 
 
+def cohort_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many subjects remain after each inclusion rule and missing-data exclusion."""
+    return attrition_of(*read_cohort_inputs(spark, tables_dir))
+
+
 def imputed_cognition(cognition: DataFrame, iterations: int = IMPUTE_ITERATIONS, seed: int = IMPUTE_SEED,
                       **forest) -> DataFrame:
     """Cleaned cognition sheet (zeros as NULL, empty rows dropped) with every gap filled
@@ -284,3 +331,33 @@ WITH cog AS (
 SELECT * FROM final
 WHERE COLUMNS(*) IS NOT NULL
 """
+
+# Attrition of the cohort, for tables in which every standardised score varies.
+COHORT_ATTRITION_SQL = """
+WITH joined AS (
+  SELECT d.*, v.gmv * vscale AS gmv, v.wmv * vscale AS wmv, v.csfv * vscale AS csfv, v.icv * vscale AS icv,
+    v.wmh * vscale AS wmhv, c.* EXCLUDE (id)
+  FROM demographics d LEFT JOIN volumes v ON v.id = d.id LEFT JOIN cognition c ON c.id = d.id
+), flags AS (
+  SELECT id, coalesce(location = 'GULOU', false) AS site, coalesce(nfl <= 179, false) AS nfl,
+    (gmv + wmv + csfv + icv + wmhv) IS NOT NULL AS imaging,
+    coalesce(least(mmse, moca, cvf, vrdr, vrc, vst1, vst2, vst3, tmta, tmtb, bnt, avltdr, cdt) > 0
+      AND (mmse + moca + cvf + vrdr + vrc + vst1 + vst2 + vst3 + tmta + tmtb + bnt + avltdr + cdt) IS NOT NULL,
+      false) AS cognition,
+    sex IS NOT NULL AND education + hypertension + diabetes + vascular_burden + ptau181 + gfap IS NOT NULL
+      AND abeta42 <> 0 AND abeta40 <> 0
+      AND coalesce(try_strptime(date_birth, '%Y-%m-%d'), try_strptime(date_birth, '%Y/%m/%d')) IS NOT NULL
+      AND coalesce(try_strptime(date_mri, '%Y-%m-%d'), try_strptime(date_mri, '%Y/%m/%d')) IS NOT NULL AS complete
+  FROM joined
+), steps AS (
+  SELECT 1 AS position, 'enrolled' AS step, count(DISTINCT id) AS subjects FROM flags
+  UNION ALL SELECT 2, 'site', count(DISTINCT id) FROM flags WHERE site
+  UNION ALL SELECT 3, 'nfl', count(DISTINCT id) FROM flags WHERE site AND nfl
+  UNION ALL SELECT 4, 'imaging', count(DISTINCT id) FROM flags WHERE site AND nfl AND imaging
+  UNION ALL SELECT 5, 'cognition', count(DISTINCT id) FROM flags WHERE site AND nfl AND imaging AND cognition
+  UNION ALL SELECT 6, 'complete', count(DISTINCT id) FROM flags
+    WHERE site AND nfl AND imaging AND cognition AND complete
+)
+SELECT position, step, subjects, coalesce(lag(subjects) OVER (ORDER BY position) - subjects, 0) AS excluded
+FROM steps
+"""

@@ -185,18 +185,18 @@ def parameter_table_of(presence: DataFrame, column: str, value) -> DataFrame:
 
 
 def review_round_of(control: DataFrame, store: str | None = None) -> DataFrame:
-    """Rows flagged for reprocessing, with their count; the store gets a reset version.
+    """Rows flagged for reprocessing, with their count; the store gets a reset version in
+    which ``last_round`` of the flagged rows is the number of this round.
 
     Nothing is written and nothing returned when no row is flagged.
     """
-    flagged = control.filter(F.col("adjust") == 1)
-    n = flagged.count()
-    if n == 0:
-        return flagged.withColumn("n_flagged", F.lit(0).cast("long")).limit(0)
-    result = flagged.withColumn("n_flagged", F.lit(n).cast("long"))
-    if store is not None:
-        write_version(control.withColumn("adjust", F.lit(0).cast("int")), store)
-    return result
+    state = control.agg(F.count_if(F.col("adjust") == 1), F.max("last_round")).first()
+    n, rounds = state[0], state[1] or 0
+    flagged = control.filter(F.col("adjust") == 1).drop("last_round")
+    if n and store is not None:
+        done = F.when(F.col("adjust") == 1, F.lit(rounds + 1)).otherwise(F.col("last_round"))
+        write_version(control.withColumns({"last_round": done, "adjust": F.lit(0)}), store)
+    return flagged.withColumn("n_flagged", F.lit(n).cast("long"))
 
 
 # --- jobs over the study tables -------------------------------------------------------
@@ -234,9 +234,12 @@ def pending_brain_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def control_table(defaults: DataFrame, store: str) -> DataFrame:
     """The latest version of the control table in ``store``; ``defaults`` are written as its
-    first version only if there is none, so settings that a reviewer changed stay."""
+    first version only if there is none, so settings that a reviewer changed stay.
+
+    The stored table also holds ``last_round``, the last review round that processed a row.
+    """
     if latest_version(defaults.sparkSession, store) is None:
-        write_version(defaults, store)
+        write_version(defaults.withColumn("last_round", F.lit(0)), store)
     return read_version(defaults.sparkSession, store).select(*defaults.columns)
 
 
@@ -259,7 +262,8 @@ def review_round(spark: SparkSession, tables_dir: str, store: str | None = None)
     is stored after it.
     """
     store = store or run_dir(spark, "control", "bet_parameters")
-    return review_round_of(bet_parameter_table(spark, tables_dir, store), store)
+    bet_parameter_table(spark, tables_dir, store)
+    return review_round_of(read_version(spark, store), store)
 
 
 def review_list(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,3 +49,12 @@ def test_imputed_cohort_keeps_every_complete_subject(spark, request, which):
     assert len(ids) >= len(plain)
     sheet = cohort.impute_cognition(spark, tables).toPandas()
     assert sheet[cohort.schemas.COGNITION_SCORES].notna().all().all()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_attrition_matches_sql_and_ends_at_the_cohort(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = spark_rows(cohort.cohort_attrition(spark, tables))
+    want = duck(tables).sql(cohort.COHORT_ATTRITION_SQL).df()
+    assert_frames_match(got, want.astype(object).where(want.notna(), None))
+    assert got.subjects.iloc[-1] == cohort.cohort_frame(spark, tables).select("id").distinct().count()
