@@ -2,9 +2,9 @@
 
 Two generative models over hashed n-grams are counted: one from documents labelled as
 good, one from all documents. A document's log weight is the sum of the log ratios of its
-n-grams, which tells how much likelier the target is to produce it. Gumbel noise on top of
-the weights and a cut at the k-th largest sum draw k documents without replacement, each
-in proportion to its weight.
+n-grams, counted without the document itself, which tells how much likelier the target is
+to produce it. Gumbel noise on top of the weights and a cut at the k-th largest sum draw k
+documents without replacement, each in proportion to its weight.
 
 k defaults to the number of documents whose weight passes the cut that separates the
 labelled good documents from the labelled bad ones best.
@@ -68,22 +68,35 @@ def ngram_counts(documents: DataFrame, text_column: str = "text", target_column:
     return partial.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw"))
 
 
-def log_ratios(counts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
-    """Log of target over raw probability for each bucket (one row per bucket is collected)."""
+def collected_counts(counts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+    """Target and raw counts of each bucket as two rows (one row per bucket is collected)."""
     table = counts.toPandas()
-    both = np.full((2, buckets), SMOOTHING)
-    both[:, table["bucket"]] += table[["target", "raw"]].to_numpy().T
-    target, raw = np.log(both / both.sum(axis=1, keepdims=True))
-    return target - raw
+    both = np.zeros((2, buckets), np.int64)
+    both[:, table["bucket"]] = table[["target", "raw"]].to_numpy().T
+    return both
 
 
-def log_weight(text: Column, ratios: np.ndarray) -> Column:
-    """Summed log ratio of a text's n-grams; 0 for null and empty texts."""
+def log_weight(text: Column, target: Column, counts: np.ndarray) -> Column:
+    """Summed log ratio of target over raw probability of a text's n-grams; 0 for null and empty texts.
+
+    ``counts`` include the text itself. Its own n-grams are taken out of the raw counts and,
+    where ``target`` is true, of the target's, so every text is judged by the others alone.
+    """
+    totals, buckets = counts.sum(axis=1), counts.shape[1]
+
+    def one(text: str | None, target: bool) -> float:
+        found, own = np.unique(ngrams(text, buckets), return_counts=True)
+        held = np.array([target, True])
+        rest = counts[:, found] - held[:, None] * own + SMOOTHING
+        whole = totals - held * own.sum() + SMOOTHING * buckets
+        logs = np.log(rest / whole[:, None])
+        return float((logs[0] - logs[1]) @ own)
+
     @F.pandas_udf("double")
-    def weight(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(ratios[ngrams(t, len(ratios))].sum()) for t in texts])
+    def weight(texts: pd.Series, targets: pd.Series) -> pd.Series:
+        return pd.Series([one(t, bool(g)) for t, g in zip(texts, targets, strict=True)], dtype="float64")
 
-    return weight(text)
+    return weight(text, target)
 
 
 def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
@@ -142,15 +155,17 @@ def resample(documents: DataFrame, labels: DataFrame, k: int | None = None, id_c
         marked.where("not _good").orderBy(order).limit(labelled_rows)))
     # The sample is bounded by its parameter, so it can be sent to every task.
     known = F.broadcast(sample.select(F.col(id_column).alias("_id"), "_good"))
-    if sample.where("_good").isEmpty():
-        ratios = np.zeros(buckets)
-    else:
-        texts = documents.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text")).join(
-            known, "_id", "left").select("text", F.coalesce("_good", F.lit(False)).alias("target"))
-        ratios = log_ratios(ngram_counts(texts, buckets=buckets), buckets)
     uniform = (F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col(text_column)), F.lit(1 << 52)) + 0.5) \
         / F.lit(float(1 << 52))
-    weighed = documents.withColumn("log_weight", log_weight(F.col(text_column), ratios))
+    weighed = documents.withColumn("log_weight", F.lit(0.0))
+    if not sample.where("_good").isEmpty():
+        good = F.broadcast(sample.where("_good").select(F.col(id_column).alias("_good_id")))
+        marked = documents.join(good, documents[id_column] == good["_good_id"], "left")
+        target = good["_good_id"].isNotNull()
+        counts = collected_counts(ngram_counts(
+            marked.select(documents[text_column].alias("text"), target.alias("target")), buckets=buckets), buckets)
+        weighed = marked.withColumn("log_weight", log_weight(documents[text_column], target, counts)).drop(
+            good["_good_id"])
     keyed = weighed.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform)))
     kept = [c for c in columns or documents.columns if c not in ("log_weight", "sampling_key")]
     # Weighing reads whole texts, so it is done once and its result is stored.

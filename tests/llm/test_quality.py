@@ -32,6 +32,22 @@ def test_held_out_documents(spark):
     assert right >= 0.97 * len(unseen)
 
 
+def test_good_documents_without_a_label_stay_in_a_small_table(spark):
+    # Made-up texts in which most words are rare, so that a model of the labelled ones alone
+    # would know no other text.
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 4))) for _ in range(80)]
+        bad = i % 6 == 0
+        rows.append((i, (" %%% " if bad else " ").join(words), int(not bad)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, truth int")
+    labels = table.where("doc_id % 3 < 1").select("doc_id", F.col("truth").alias("quality"))
+    chosen = {r["doc_id"] for r in quality.resample(table, labels).collect()}
+    unseen = [r for r in table.collect() if r["doc_id"] % 3]
+    assert sum(r["doc_id"] in chosen for r in unseen) >= 0.97 * len(unseen)
+
+
 def test_odd_rows(spark):
     table = corpus(spark)
     more = spark.createDataFrame([(None, "the river", "x", 1), (3, None, "x", 1), (4, "", "x", 1), (7, "the road", "x", 1),
