@@ -22,14 +22,22 @@ def plain_pairs(text):
 
 
 def plain_scan(text):
-    """Every passage against every template, without bounds."""
-    best = {}
-    for passage in {text, *re.split(r"\n\s*\n", text), *text.split("\n"), *re.split(r"\n|(?<=[.!?;:])\s+", text)}:
-        own = plain_pairs(passage)
-        if own:
-            dice = max((2 * len(own & plain_pairs(t)) / (len(own) + len(plain_pairs(t))), name) for name, t in LICENSE_TEXTS)
-            if dice[0] >= 0.8:
-                best[dice[1]] = max(best.get(dice[1], 0), dice[0])
+    """Every run of lines and sentences against every template, without bounds."""
+    pieces = [p for p in re.split(r"(?<=\n)|(?<=[.!?;:])(?=[^\S\n])", text) if re.search(r"[^\W_]", p)]
+    found, best = [], {}
+    for first in range(len(pieces)):
+        for last in range(first, len(pieces)):
+            own = plain_pairs("".join(pieces[first:last + 1]))
+            for name, t in LICENSE_TEXTS if own else []:
+                common, total = len(own & plain_pairs(t)), len(own) + len(plain_pairs(t))
+                if 2 * common / total >= 0.8:
+                    found.append((2 * common - total / 2, 2 * common / total, name, first, last))
+    chosen = []
+    for match in sorted(found, reverse=True):
+        if all(match[3] > c[4] or match[4] < c[3] for c in chosen):
+            chosen.append(match)
+    for _, value, name, _, _ in chosen:
+        best[name] = max(best.get(name, 0), value)
     return {(name, round(value, 9)) for name, value in best.items()}
 
 
@@ -41,3 +49,16 @@ def test_equals_comparing_everything(spark):
     assert got == sorted((i, *hit) for i, t in enumerate(TEXTS) if t for hit in plain_scan(t))
     assert {i for i, _, _ in got} == {4, 5, 6, 7, 8, 9, 10, 11}
     assert license_scan.find_licenses(table.limit(0)).count() == 0
+
+
+def test_usual_layouts_inside_longer_documents(spark):
+    mit = MIT.replace("conditions:\n", "conditions:\n\n").replace("\nSoftware.\n", " Software.\n\n")
+    assert mit.count("\n\n") == 2
+    gpl = next(t for name, t in LICENSE_TEXTS if name == "GPL-3.0-or-later")
+    comment = "".join(f" * {line}\n" for line in ["tool.c: reads a file", "", *gpl.split("\n"), "", "Set the size below before use."])
+    prose = "Some words about the tool and how it is used by the people who like it.\n\n" * 20
+    table = spark.createDataFrame([(1, prose + mit + "\n\n" + prose), (2, f"/*\n{comment} */\n" + "int main() {}\n" * 50)],
+                                  "doc_id long, text string")
+    found = {r["doc_id"]: r for r in license_scan.find_licenses(table).collect()}
+    assert {i: (r["license"], r["similarity"]) for i, r in found.items()} == {1: ("MIT", 1), 2: ("GPL-3.0-or-later", 1)}
+    assert found[1]["passage"] == mit
