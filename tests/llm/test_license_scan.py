@@ -62,3 +62,49 @@ def test_usual_layouts_inside_longer_documents(spark):
     found = {r["doc_id"]: r for r in license_scan.find_licenses(table).collect()}
     assert {i: (r["license"], r["similarity"]) for i, r in found.items()} == {1: ("MIT", 1), 2: ("GPL-3.0-or-later", 1)}
     assert found[1]["passage"] == mit
+
+
+# The notices as the licences' authors recommend them, and the BSD texts with a named holder.
+GNU = """This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+THIRD = """
+3. Neither the name of Example University nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_each_notice_has_its_own_name(spark):
+    notices = {
+        "GPL-2.0-or-later": GNU.format("program", ";", "", ";", "2"), "GPL-3.0-or-later": GNU.format("program", ":", "", ",", "3"),
+        "LGPL-2.1-or-later": GNU.format("library", ";", "Lesser ", ";", "2.1"),
+        "LGPL-3.0-or-later": GNU.format("program", ":", "Lesser ", ",", "3"),
+        "AGPL-3.0-or-later": GNU.format("program", ":", "Affero ", ",", "3"),
+        "BSD-2-Clause": BSD.format(""), "BSD-3-Clause": BSD.format(THIRD),
+    }
+    table = spark.createDataFrame([(name, f"A tool.\n\n{text}\n\nint main() {{}}") for name, text in notices.items()],
+                                  "expected string, text string")
+    found = [(r["expected"], r["license"]) for r in license_scan.find_licenses(table).collect()]
+    assert sorted(found) == sorted((name, name) for name in notices)
