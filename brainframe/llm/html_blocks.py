@@ -12,7 +12,10 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body button caption c
 fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre
 section select summary table tbody td tfoot th thead title tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN_TAGS = frozenset("script style template noscript title head iframe object svg math textarea select".split())
+HIDDEN_TAGS = frozenset("""script style template noscript title head iframe object svg textarea select annotation
+annotation-xml""".split())
+# Any other element ends a head that is still open.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
 # A new element of the first kind ends an open one of the second kind, up to the third.
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}),
@@ -53,7 +56,13 @@ class _Reader(HTMLParser):
             self.links -= tag == "a"
         del self.open[place:]
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_down_to(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in BLOCK_TAGS:
             self.flush()
             closes, within = CLOSED_BY.get(tag, ({"p"}, {"td", "th", "button"}))
@@ -85,6 +94,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:

@@ -36,6 +36,13 @@ def test_whole_page(field):
         "A title & more", "First paragraph with bold and a link inside.", "Second paragraph, not closed", "Café <quoted>"])
 
 
+def test_head_without_end_and_formulas():
+    page = """<head><meta charset="utf-8"><title>T</title><noscript><img src="x">no</noscript><style>p{}</style>
+<p>First.<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math> holds."""
+    assert [b.text for b in read_blocks(page)] == ["First.", "So x=2 holds."]
+    assert [b.text for b in read_blocks("<head><title>T</title>Bare text")] == ["Bare text"]
+
+
 def test_decoding_equals_the_best_of_all_sequences(field):
     blocks = read_blocks(PAGE)[:10]
     scores = np.array(field.scores(blocks))
