@@ -5,8 +5,8 @@ score is the sum of the log probabilities of all its words, each hidden in turn,
 that fit their surroundings on both sides score well.
 
 The network is trained on the whole corpus: in every round each task starts from the
-shared parameters, hides a share of the words of every document it holds and learns to
-predict them; then the tasks' parameters are averaged, row by row, weighted by how often
+shared parameters, hides each word of every document it holds in turn and learns to
+predict it; then the tasks' parameters are averaged, row by row, weighted by how often
 a row was used. Only that average, whose size does not depend on the corpus, reaches the
 driver.
 
@@ -33,7 +33,6 @@ BLANK = CODES  # stands before the first and after the last word
 WIDTH = 32
 OFFSETS = (-2, -1, 1, 2)
 GAP = 2  # blanks between documents, as many as the window reaches
-MASKED = 0.15  # share of words that are hidden in a training round
 ROUNDS = 2
 BATCH = 1024
 BLOCK = 8192  # words scored at once
@@ -146,7 +145,7 @@ def train_round(documents: DataFrame, matrix: np.ndarray, turn: int, text_column
         for batch in batches:
             codes, _ = encode(batch.column(0).to_pylist())
             words = np.nonzero(codes != BLANK)[0]
-            used += train(own, squares, codes, rng.permutation(words[rng.random(len(words)) < MASKED]))
+            used += train(own, squares, codes, rng.permutation(words))
         row = np.nonzero(used)[0]
         values = own[row] * used[row, None]
         yield pa.record_batch({"row": row, "used": used[row]} | {f"v{i}": values[:, i] for i in range(WIDTH)})

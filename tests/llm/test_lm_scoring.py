@@ -34,6 +34,16 @@ def test_unseen_texts_score_better_than_their_words_shuffled(spark):
     assert (mean(unseen) > mean(shuffled)).mean() >= 0.9
 
 
+def test_every_word_is_learned(spark):
+    words = [f"w{i}" for i in range(80)]
+    # A word's vector moves only if the other word of its text is predicted.
+    table = spark.createDataFrame([(f"{a} {b}",) for a, b in zip(words[::2], words[1::2], strict=True)], "text string")
+    before = lm_scoring.new_parameters()
+    after = lm_scoring.train_round(table, before, 0)
+    codes, _ = lm_scoring.encode([" ".join(words)])
+    assert (before[codes] != after[codes]).any(axis=1).all()
+
+
 def test_gradients_lower_the_loss():
     codes, _ = lm_scoring.encode(sentences(200, 4))
     at = np.nonzero(codes != lm_scoring.BLANK)[0]
