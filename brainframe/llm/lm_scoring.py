@@ -11,12 +11,16 @@ a row was used. Only that average, whose size does not depend on the corpus, rea
 driver.
 
 Words are hashed to codes of two digits, and the second digit is predicted given the
-first, which keeps the cost per word at two small softmaxes.
+first, which keeps the cost per word at two small softmaxes. The words that share a code are
+told apart by how often each occurs in the corpus: a word's probability is that of its code
+times its share of the code's occurrences. The table of these shares grows with the
+vocabulary and never leaves Spark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import numpy as np
@@ -178,9 +182,38 @@ def score(text: Column, matrix: np.ndarray) -> Column:
     return scores(text)
 
 
+def _terms(text: Column) -> Column:
+    """A number for each word of a text, cut and lowered as in ``encode``; its last bits are the word's code."""
+    lower = F.translate(text, ascii_uppercase, ascii_lowercase)
+    words = F.filter(F.split(lower, r"[ \t\n\r\x0B\f]+"), lambda w: w != "")
+    return F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(F.lit(-CODES)).bitwiseOR(
+        F.crc32(w.cast("binary")).bitwiseAND(F.lit(CODES - 1))))
+
+
+def with_word_shares(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """Adds ``word_share``: the mean log share that a text's words have in the occurrences of their codes.
+
+    Shares are counted over all rows of ``documents``; null for a text without words.
+    """
+    # Equal texts have equal means, so rows are told apart by their text alone.
+    key = F.struct(F.xxhash64(text_column).alias("hash"), F.length(text_column).alias("length"))
+    found = documents.select(key.alias("_key"), F.explode(_terms(F.col(text_column))).alias("term"))
+    found = found.groupBy("_key", "term").agg(F.count(F.lit(1)).alias("n"))
+    counts = found.groupBy("term").agg(F.sum("n").alias("count"))
+    code = F.col("term").bitwiseAND(F.lit(CODES - 1))
+    codes = counts.groupBy(code.alias("code")).agg(F.sum("count").alias("total"))
+    shares = counts.join(F.broadcast(codes), code == F.col("code")).select(
+        "term", F.log(F.col("count") / F.col("total")).alias("share"))
+    means = found.join(shares, "term").groupBy("_key").agg(
+        (F.sum(F.col("n") * F.col("share")) / F.sum("n")).alias("word_share"))
+    return documents.withColumn("_key", key).join(means, "_key", "left").drop("_key")
+
+
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document, in all and for each word (null without words)."""
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
-    scored = documents.select("doc_id", score(F.col("text"), fit(documents)).alias("s"))
-    return scored.select("doc_id", "s.n_words", "s.log_likelihood",
-                         F.expr("s.log_likelihood / nullif(s.n_words, 0)").alias("mean_log_probability"))
+    documents = documents.select("doc_id", "text")
+    scored = with_word_shares(documents.withColumn("s", score(F.col("text"), fit(documents))))
+    total = F.col("s.log_likelihood") + F.coalesce(F.col("s.n_words") * F.col("word_share"), F.lit(0.0))
+    return scored.select("doc_id", "s.n_words", total.alias("log_likelihood")).withColumn(
+        "mean_log_probability", F.expr("log_likelihood / nullif(n_words, 0)"))

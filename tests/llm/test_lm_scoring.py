@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -71,3 +72,21 @@ def test_odd_rows(spark):
     assert [n for n, _ in found] == [0, 0, 0, 1, 1, 50_000]
     assert found[0][1] == 0 and found[3] == found[4] and found[5][1] < 0
     assert (lm_scoring.fit(table.limit(0)) == lm_scoring.new_parameters()).all()
+
+
+def test_words_of_one_code_are_told_apart(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"Wörd{int(rng.paretovariate(0.3)) % 20_000}" for _ in range(50)) for _ in range(400)]
+    texts += [texts[0], None, " \n", "one\x0btwo\u00a0Three"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = [(t or "").encode().lower().split() for t in texts]
+    counts = Counter(w for own in words for w in own)
+    code = {w: int(lm_scoring.encode([w.decode()])[0][lm_scoring.GAP]) for w in counts}
+    totals = Counter()
+    for w, n in counts.items():
+        totals[code[w]] += n
+    assert len(totals) < len(counts)
+    found = {r["doc_id"]: r["word_share"] for r in lm_scoring.with_word_shares(table).collect()}
+    assert len(found) == len(texts)
+    for i, own in enumerate(words):
+        assert found[i] is None if not own else np.isclose(found[i], np.mean([np.log(counts[w] / totals[code[w]]) for w in own]))
