@@ -13,6 +13,7 @@ the level below; a fingerprint uses two neighbouring levels that suit its docume
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,6 @@ from brainframe.session import written_copy
 from brainframe.sources.tables import table_path
 
 MIN_IDF, MAX_IDF = math.log(5), math.log(200)  # terms of one document in 200 up to one in 5
-LEXICON_TERMS = 4096
 SUBSETS = 16
 TERMS_PER_LEVEL = 24  # lexicon terms of a document above which the next level is used
 RUN_ROWS = 4096  # neighbouring documents that are brought together
@@ -35,18 +35,29 @@ def terms(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def lexicon(documents: DataFrame, text_column: str = "text", min_idf: float = MIN_IDF, max_idf: float = MAX_IDF,
-            size: int = LEXICON_TERMS) -> list[int]:
-    """Hashes of the terms of all documents that lie within the band, at most ``size``.
+def lexicon(documents: DataFrame, text_column: str = "text", min_idf: float = MIN_IDF,
+            max_idf: float = MAX_IDF) -> list[int]:
+    """Hashes of all terms of all documents that lie within the band.
 
-    Where the band holds more, those with the lowest hash make up the lexicon, which is a
-    random choice that does not depend on the order of rows.
+    Each is in a least share of the documents, so their number does not grow with the count
+    of documents: it is at most ``exp(max_idf)`` times the mean count of distinct terms in one.
     """
     count = documents.count()
     found = documents.select(F.explode(F.array_distinct(terms(F.col(text_column)))).alias("term"))
     idf = F.log(F.lit(float(count)) / F.count(F.lit(1)))
     band = found.groupBy("term").agg(idf.alias("idf")).where(F.col("idf").between(min_idf, max_idf))
-    return sorted(row["term"] for row in band.orderBy(F.xxhash64("term"), "term").limit(size).collect())
+    return sorted(row["term"] for row in band.select("term").collect())
+
+
+def _within(found: Column, words: list[int]) -> Column:
+    """The distinct terms that are among ``words``, each looked up in a small part of them."""
+    parts: list[list[int]] = [[] for _ in range(max(1, len(words)))]
+    for word in words:
+        parts[word % len(parts)].append(word)
+    # One constant; a list of literals would be thousands of plan nodes.
+    table = F.from_json(F.lit(json.dumps(parts)), "array<array<long>>")
+    return F.filter(F.array_distinct(found), lambda t: F.array_contains(
+        F.get(table, F.pmod(t, F.lit(len(parts))).cast("int")), t))
 
 
 def signature(text: Column, words: list[int]) -> Column:
@@ -55,9 +66,7 @@ def signature(text: Column, words: list[int]) -> Column:
     A subset without terms has hash 0. A text without lexicon terms uses all its terms.
     """
     own = terms(text)
-    # One constant; a list of literals would be thousands of plan nodes.
-    chosen = F.split(F.lit(",".join(map(str, words))), ",").cast("array<long>")
-    known = F.array_intersect(own, chosen) if words else own
+    known = _within(own, words) if words else own
     used = F.when(F.size(known) > 0, known).otherwise(F.array_distinct(own))
     levelled = F.transform(F.array(used), lambda t: F.struct(t.alias("t"), F.greatest(F.lit(0), F.ceil(
         F.log2(F.greatest(F.size(t), F.lit(1)) / F.lit(float(TERMS_PER_LEVEL))))).cast("int").alias("level")))

@@ -34,6 +34,16 @@ def test_lexicon_is_the_band(spark):
     assert imatch.lexicon(table, min_idf=0.5, max_idf=3) == sorted(hashes)
 
 
+def test_large_lexicon_is_whole(spark):
+    texts = [" ".join(f"word{i}" for i in range(6000) if (i - n) % 60 < 2) for n in range(60)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = imatch.lexicon(table, min_idf=1, max_idf=5)
+    assert len(words) == 6000
+    other = F.concat("text", F.lit(" unknown terms"))
+    assert table.where(imatch.signature(F.col("text"), words) != imatch.signature(other, words)).count() == 0
+    assert table.where(F.size(imatch._within(imatch.terms(other), words)) != 200).count() == 0
+
+
 def test_next_row(spark):
     ids = [*range(0, 60, 2), 7, 7, None, 1_000_000]
     table = spark.createDataFrame([(i, f"t{n}", n) for n, i in enumerate(ids)], "doc_id long, text string, n int")
