@@ -4,10 +4,11 @@ A filter that looks useful may only remove what another one removes anyway. This
 applies a set of filters in every order and reports for each step what it removes, what it
 would have removed but for earlier filters, and which good or toxic documents it takes.
 
-Filters on word counts read a sparse document-term matrix. Documents are cut into shards,
-each a block of matrix rows over the shard's own terms; the terms of all shards make one
-dictionary, whose codes then replace the shards' own column numbers. Only the terms of a
-shard meet the dictionary, once each, not the words of all documents.
+Filters on word counts read a sparse document-term matrix: the sum of a document's row is
+its count of words, the cells that are not zero are its distinct words. Documents are cut
+into shards, each a block of matrix rows over the shard's own terms; the terms of all shards
+make one dictionary, whose codes then replace the shards' own column numbers. Only a shard's
+terms are shuffled for it, once each, not the words of all documents.
 
 Documents that fail the same filters behave alike in every order, so the orders are played
 through on counts for each set of failed filters.
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brainframe.session import remove_staged, staged_copy
@@ -48,12 +49,12 @@ def shard_rows(text: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
     each occurs. Terms are runs of characters other than ASCII white space.
     """
     words = pc.ascii_split_whitespace(text)
-    coded = words.flatten().dictionary_encode()
-    terms, places = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     row = np.repeat(np.arange(len(text)), np.diff(words.offsets.to_numpy()))
     # White space at either end of a text leaves an empty word there.
-    blank = pc.index(terms, "").as_py()
-    cells, counts = np.unique((row * len(terms) + places)[places != blank], return_counts=True)
+    filled = pc.not_equal(words.flatten(), "")
+    coded = words.flatten().filter(filled).dictionary_encode()
+    terms, places = coded.dictionary, coded.indices.to_numpy()
+    cells, counts = np.unique(row[filled.to_numpy(zero_copy_only=False)] * len(terms) + places, return_counts=True)
     width = max(1, len(terms))
     starts = pa.array(np.searchsorted(cells // width, np.arange(len(text) + 1)), pa.int32())
     return (terms, pa.ListArray.from_arrays(starts, pa.array(cells % width, pa.int32())),
@@ -68,10 +69,12 @@ def pieces(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordB
         yield batch.slice(start, end - start)
 
 
-def word_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """``documents`` with ``words`` and ``distinct_words`` in place of the text.
+def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFrame, str]:
+    """``documents`` as rows of a sparse matrix: ``codes`` and ``counts`` in place of the text.
 
-    Both are read off the document-term matrix. Null and blank texts have no words.
+    ``codes`` are the columns in which a document's row is not zero, one for each distinct
+    term, and ``counts`` their values. A term has the same code in all documents. Null and
+    blank texts have no terms. Also returns the staged folder that the rows are read from.
     """
     kept = [c for c in documents.columns if c != text_column]
     texts = documents.select(*(F.col(c).alias(f"k{i}") for i, c in enumerate(kept)),
@@ -79,7 +82,8 @@ def word_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
     own = texts.drop("text").schema
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << 32
+        # A shard is known by a number that leaves room for each of its terms before the next.
+        shard = TaskContext.get().partitionId() << 40
         for batch in batches:
             for piece in pieces(batch, "text", SHARD_BYTES):
                 terms, columns, counts = shard_rows(piece["text"])
@@ -89,35 +93,30 @@ def word_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
                     [*piece.drop_columns(["text"]).columns, pa.array([shard] * len(piece), pa.int64()), columns, counts,
                      pa.ListArray.from_arrays(bounds, terms)],
                     names=[*own.names, "shard", "columns", "counts", "terms"])
-                shard += 1
+                shard += len(terms) + 1
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own)
-    before = f"{fields}, " if fields else ""
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in own)
     shards, shards_at = staged_copy(texts.mapInArrow(
-        build, f"{before}shard long, columns array<int>, counts array<int>, terms array<string>"))
-    terms = shards.select("shard", F.posexplode("terms").alias("place", "term"))
-    dictionary, dictionary_at = staged_copy(
-        terms.select("term").distinct().withColumn("code", F.monotonically_increasing_id()))
-    codes = terms.join(dictionary, "term").select(F.col("shard").alias("of_shard"), "place", "code")
-
-    def count(rows: pa.Table, codes: pa.Table) -> pa.Table:
-        """Row sums and counts of non-zero cells, with the dictionary's codes as columns."""
-        code_at = np.zeros(len(codes), np.int64)
+        build, f"{fields}shard long, columns array<int>, counts array<int>, terms array<string>"))
+    # A term's code in the common dictionary is the number of the place where it stands first.
+    # Most terms stand in one shard only, so shards are told of the others alone.
+    terms = shards.select("shard", F.posexplode("terms").alias("place", "term")).withColumn(
+        "own_code", F.col("shard") + F.col("place"))
+    codes = terms.withColumn("code", F.min("own_code").over(Window.partitionBy("term"))).where(
+        "code <> own_code").select(F.col("shard").alias("of_shard"), "place", "code")
+
+    def encode(rows: pa.Table, codes: pa.Table) -> pa.Table:
+        columns = rows["columns"].combine_chunks()
+        places = columns.flatten().to_numpy()
+        code_at = rows["shard"][0].as_py() + np.arange(places.max(initial=-1) + 1)
         code_at[codes["place"].to_numpy()] = codes["code"].to_numpy()
-        columns, counts = rows["columns"].combine_chunks(), rows["counts"].combine_chunks()
-        row = np.repeat(np.arange(len(rows)), columns.value_lengths().to_numpy())
-        cells = code_at[columns.flatten().to_numpy()]
-        filled = np.bincount(row[cells >= 0], minlength=len(rows))
-        sums = np.bincount(row, counts.flatten().to_numpy(), minlength=len(rows)).astype(np.int64)
-        return rows.select(own.names).append_column("words", pa.array(sums)).append_column(
-            "distinct_words", pa.array(filled.astype(np.int64)))
-
-    counted = shards.drop("terms").groupBy("shard").cogroup(codes.groupBy("of_shard")).applyInArrow(
-        count, f"{before}words long, distinct_words long")
-    counted, _ = staged_copy(counted)
-    for path in (shards_at, dictionary_at):
-        remove_staged(documents.sparkSession, path)
-    return counted.select(*(F.col(f"k{i}").alias(c) for i, c in enumerate(kept)), "words", "distinct_words")
+        starts = np.concatenate([[0], np.cumsum(columns.value_lengths().to_numpy())])
+        matrix = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(code_at[places]))
+        return rows.select(own.names).append_column("codes", matrix).append_column("counts", rows["counts"])
+
+    matrix = shards.drop("terms").groupBy("shard").cogroup(codes.groupBy("of_shard")).applyInArrow(
+        encode, f"{fields}codes array<long>, counts array<int>")
+    return matrix.select(*(F.col(f"k{i}").alias(c) for i, c in enumerate(kept)), "codes", "counts"), shards_at
 
 
 def text_facts(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -129,11 +128,15 @@ def text_facts(documents: DataFrame, id_column: str = "doc_id", text_column: str
     null texts count as empty ones, and a null part as the empty string.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    slim = word_counts(documents.select(
+    matrix, matrix_at = term_matrix(documents.select(
         F.col(id_column).alias("id"), F.coalesce(F.col(part_column).cast("string"), F.lit("")).alias("part"),
         text.alias("text"), F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("capitals"),
         F.length(text).cast("long").alias("characters"), text.rlike(SYMBOLS).alias("has_symbols"),
         F.unhex(F.sha2(text, 256)).alias("digest")))
+    slim, _ = staged_copy(matrix.withColumns({
+        "words": F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c),
+        "distinct_words": F.size("codes").cast("long")}).drop("codes", "counts"))
+    remove_staged(documents.sparkSession, matrix_at)
     first = slim.groupBy("digest").agg(F.min("id").alias("id")).withColumn("_first", F.lit(True))
     return slim.join(first, ["digest", "id"], "left").withColumn(
         "repeats_earlier", F.col("_first").isNull() & F.col("id").isNotNull()).drop("digest", "_first")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from collections import Counter
 
 from brainframe.llm import filter_audit
 
@@ -73,13 +74,22 @@ def test_every_order_equals_plain_filtering(spark, tmp_path):
     assert got == play(rows, labels)
 
 
-def test_counts_do_not_depend_on_shards(spark, monkeypatch):
+def test_matrix_holds_every_word(spark, monkeypatch):
+    """Codes name terms alike in all shards, and columns of any name are kept."""
     monkeypatch.setattr(filter_audit, "SHARD_BYTES", 100)
-    rows = [(i, t, i) for i, (_, t, _) in enumerate(sample())]
-    table = spark.createDataFrame(rows, "shard long, text string, words int").repartition(3)
-    counted = filter_audit.word_counts(table.withColumnRenamed("words", "place")).collect()
-    want = [(i, len(w := WORD.findall(t or "")), len(set(w))) for i, t, _ in rows]
-    assert sorted((r["shard"], r["words"], r["distinct_words"]) for r in counted) == want
+    texts = {i: t for i, (_, t, _) in enumerate(sample())}
+    table = spark.createDataFrame([(i, t, -i) for i, t in texts.items()], "shard long, text string, codes_ int")
+    matrix, _ = filter_audit.term_matrix(table.withColumnRenamed("codes_", "place").repartition(3))
+    rows = matrix.collect()
+    assert len(rows) == len(texts) and all(r["place"] == -r["shard"] for r in rows)
+    term_of = {}
+    for row in rows:
+        words = Counter(WORD.findall(texts[row["shard"]] or ""))
+        assert sorted(row["counts"]) == sorted(words.values())
+        for code in row["codes"]:
+            term_of[code] = term_of.get(code, set(words)) & set(words)
+    every = {w for t in texts.values() for w in WORD.findall(t or "")}
+    assert all(term_of.values()) and len(term_of) == len(every)
 
 
 def test_empty_table(spark):
