@@ -39,7 +39,7 @@ FILTERS = {
     "E": "repeats_earlier",
 }
 SYMBOLS = "[#$%&*|]"
-SHARD_BYTES = 8 << 20  # text of one shard, but for longer single texts
+SHARD_BYTES = 24 << 20  # text of one shard, but for longer single texts
 
 
 def shard_rows(text: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
@@ -100,16 +100,17 @@ def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFr
         build, f"{fields}shard long, columns array<int>, counts array<int>, terms array<string>"))
     # A term's code in the common dictionary is the number of the place where it stands first.
     # Most terms stand in one shard only, so shards are told of the others alone.
-    terms = shards.select("shard", F.posexplode("terms").alias("place", "term")).withColumn(
-        "own_code", F.col("shard") + F.col("place"))
+    terms = shards.select("shard", F.posexplode("terms").alias("place", "term")).select(
+        "shard", "term", (F.col("shard") + F.col("place")).alias("own_code"))
     codes = terms.withColumn("code", F.min("own_code").over(Window.partitionBy("term"))).where(
-        "code <> own_code").select(F.col("shard").alias("of_shard"), "place", "code")
+        "code <> own_code").select(F.col("shard").alias("of_shard"), "own_code", "code")
 
     def encode(rows: pa.Table, codes: pa.Table) -> pa.Table:
         columns = rows["columns"].combine_chunks()
         places = columns.flatten().to_numpy()
-        code_at = rows["shard"][0].as_py() + np.arange(places.max(initial=-1) + 1)
-        code_at[codes["place"].to_numpy()] = codes["code"].to_numpy()
+        shard = rows["shard"][0].as_py()
+        code_at = shard + np.arange(places.max(initial=-1) + 1)
+        code_at[codes["own_code"].to_numpy() - shard] = codes["code"].to_numpy()
         starts = np.concatenate([[0], np.cumsum(columns.value_lengths().to_numpy())])
         matrix = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(code_at[places]))
         return rows.select(own.names).append_column("codes", matrix).append_column("counts", rows["counts"])
