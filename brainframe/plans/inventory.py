@@ -16,7 +16,8 @@ from brainframe.functions import paths as P
 from brainframe.operators.ranking import global_row_number
 from brainframe.plans.cohort import write_result
 from brainframe.session import run_dir
-from brainframe.sources import read_table
+from brainframe.sources import read_table, scan_files
+from brainframe.sources.listing import FILE_SCHEME
 from brainframe.sources.versioned import latest_version, read_version, write_version
 
 # Roots of the raw (DICOM) and converted (NIfTI) trees.
@@ -276,6 +277,27 @@ def subject_processing_status(spark: SparkSession, tables_dir: str) -> DataFrame
     return processing_status_of(read_files(spark, tables_dir))
 
 
+def study_folder_audit(spark: SparkSession, root: str, raw: str = RAW_ROOT, converted: str = CONVERTED_ROOT) -> DataFrame:
+    """How far each subject below ``root`` has been processed, from the folders on disk.
+
+    ``raw`` and ``converted`` are the two image trees below ``root``. The subject's status is
+    given with its count of raw files and the bytes of its converted series. The series
+    manifest and the modality presence table of the scan are written as well.
+    """
+    raw_root, converted_root = (f"{FILE_SCHEME.sub('/', root).rstrip('/')}/{tree.strip('/')}" for tree in (raw, converted))
+    # Listed once: the jobs below read the stored list.
+    files = write_result(scan_files(spark, raw_root).unionByName(scan_files(spark, converted_root)), "study_files")
+    manifest = write_result(series_manifest_of(files, raw_root, converted_root), "series_manifest")
+    write_result(modality_presence_of(files, converted_root), "modality_presence")
+    sizes = manifest.groupBy("id").agg(F.sum("num_volume").alias("raw_files"),
+                                       F.sum(F.round(F.col("nii_size") * 1_000_000)).cast("long").alias("nii_bytes"))
+    status = processing_status_of(files, raw_root, converted_root).join(sizes, "id", "left")
+    return status.select(
+        "id", F.col("raw_series").cast("long"), F.coalesce("raw_files", F.lit(0)).cast("long").alias("raw_files"),
+        F.col("converted_series").cast("long"), F.coalesce("nii_bytes", F.lit(0)).cast("long").alias("nii_bytes"),
+        "exist_t1", "exist_flair", "exist_dti", "exist_bold", "dti_done", "bet_pending")
+
+
 # --- the same results as SQL statements over the listing ------------------------------
 
 PARSE_FILE_PATHS_SQL = r"""

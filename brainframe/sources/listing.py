@@ -1,35 +1,93 @@
 """File listings scanned from a folder tree.
 
-``binaryFile`` lists every file with its size and modification time; the file
-content column is never selected, so no file is opened. Spark's file scan skips
-zero-length files, so those are taken from the scan's file index (the list Spark
-builds to plan any file read) and added with length 0 and no modification time;
-a zero-length file is how a failed conversion often shows, so it must be listed.
+A data source lists the tree in tasks: the driver sees only the names of the folders
+directly below the root (one per subject), and each task walks some of them. Files are
+never opened, and empty ones are listed too, as that is how a failed conversion often
+shows. Any file system that pyarrow knows can be listed; a local or mounted one must be
+mounted on every machine.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from brainframe.functions import paths as P
 
-_SCHEME = r"^file:(//)?"
+FOLDERS_PER_TASK = 32
+BATCH_FILES = 10_000
+# Hadoop writes local paths as file:/x, which others do not read.
+FILE_SCHEME = re.compile(r"^file:/+")
+COLUMNS = pa.schema([("path", pa.string()), ("length", pa.int64()), ("mtime", pa.timestamp("us", tz="UTC"))])
+
+
+class Folders(InputPartition):
+    """Folders that one task walks, and folders of which it lists the direct files only."""
+
+    def __init__(self, deep: list[str], flat: list[str]):
+        super().__init__((deep, flat))
+
+
+class FileTreeReader(DataSourceReader):
+    def __init__(self, root: str):
+        self.root = FILE_SCHEME.sub("/", root)
+
+    def _opened(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self.root)
+
+    def partitions(self) -> list[Folders]:
+        system, root = self._opened()
+        below = sorted(f.path for f in system.get_file_info(fs.FileSelector(root)) if f.type == fs.FileType.Directory)
+        return [Folders([], [root]), *(Folders(below[i:i + FOLDERS_PER_TASK], [])
+                                       for i in range(0, len(below), FOLDERS_PER_TASK))]
+
+    def read(self, partition: Folders) -> Iterator[pa.RecordBatch]:
+        system, _ = self._opened()
+        deep, flat = partition.value
+        waiting, files = [*deep, *flat], []
+        while waiting:
+            folder = waiting.pop()
+            for found in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+                if found.type == fs.FileType.Directory and folder not in flat:
+                    waiting.append(found.path)
+                elif found.type == fs.FileType.File:
+                    files.append((found.path, found.size, found.mtime))
+                if len(files) == BATCH_FILES:
+                    yield self._batch(files)
+                    files = []
+        if files:
+            yield self._batch(files)
+
+    @staticmethod
+    def _batch(files: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*files, strict=True), COLUMNS, strict=True)],
+                                          schema=COLUMNS)
+
+
+class FileTree(DataSource):
+    """``spark.read.format("file_tree").load(root)``: ``(path, length, mtime)`` of every file."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "file_tree"
+
+    def schema(self) -> str:
+        return "path string, length long, mtime timestamp"
+
+    def reader(self, schema) -> FileTreeReader:
+        return FileTreeReader(self.options["path"])
 
 
-def scan_files(spark: SparkSession, root: str, name_glob: str | None = None) -> DataFrame:
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """(id, modal, name, path, length, mtime) for every file below ``root``:
     ``id`` is the folder two levels up (the subject), ``modal`` the file's folder."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    scan = reader.load(root)
-    sized = scan.select(F.regexp_replace("path", _SCHEME, "").alias("path"), "length",
-                        F.col("modificationTime").alias("mtime"))
-    indexed = spark.createDataFrame([(p,) for p in scan.inputFiles()], "path string")
-    indexed = indexed.select(F.regexp_replace("path", _SCHEME, "").alias("path"))
-    empty = indexed.join(sized, "path", "left_anti").select(
-        "path", F.lit(0).cast("long").alias("length"), F.lit(None).cast("timestamp").alias("mtime"))
-    files = sized.unionByName(empty)
+    spark.dataSource.register(FileTree)
+    files = spark.read.format("file_tree").load(root)
     return files.select(P.parent_segment("path", 2).alias("id"), P.parent_segment("path", 1).alias("modal"),
-                        P.file_name("path").alias("name"), "path", F.col("length").cast("long"), "mtime")
+                        P.file_name("path").alias("name"), "path", "length", "mtime")

@@ -67,12 +67,16 @@ def input_key(spark: SparkSession, tables_dir: str, *names: str) -> str:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Header CSV with empty and ``NA`` cells as missing."""
-    df = (
-        spark.read.option("header", True).option("nullValue", "NA").option("emptyValue", None)
-        .option("nanValue", "NaN").schema(schema).csv(path)
-    )
-    return nan_to_null(df)
+    """Header CSV with empty and ``NA`` cells as missing.
+
+    Columns are found by their names in the header, in any order; others are left out. A
+    missing column is an error, a cell that is not of its column's type is missing.
+    """
+    df = spark.read.option("header", True).option("nullValue", "NA").csv(path)
+    absent = [f.name for f in schema if f.name not in df.columns]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    return nan_to_null(df.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema)))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from brainframe.operators import imputation
 from brainframe.operators.imputation import impute_chained
 
 COLS = ["a", "b", "c", "noise", "empty"]
@@ -66,3 +68,28 @@ def test_imputation_laws_and_accuracy(spark):
     rmse = float(np.sqrt(((got - want) ** 2).mean()))
     mean_rmse = float(np.sqrt(((pdf.b.mean() - want) ** 2).mean()))
     assert rmse < 0.5 * mean_rmse, (rmse, mean_rmse)
+
+
+def test_equal_rows_are_filled_alike(spark):
+    pdf, _, _ = _table(n=150)
+    rows = _frame(spark, pdf).collect()
+    gap = [r for r in rows if r["b"] is None or r["a"] is None]
+    # Copies far apart, in different partitions, and one that differs in the id only.
+    df = spark.createDataFrame([*gap, *rows, *gap, (-1, *gap[0][1:])], "id bigint, a double, b double, c double, noise double, empty double").repartition(7)
+    out = impute_chained(df, COLS, iterations=2).collect()
+    fills = {}
+    for r in out:
+        fills.setdefault((r["id"], r["c"], r["noise"]), set()).add((r["a"], r["b"]))
+    assert all(len(v) == 1 for v in fills.values())
+    assert len(out) == len(rows) + 2 * len(gap) + 1
+
+
+def test_large_leaves_hand_out_all_donors(spark, monkeypatch):
+    """A leaf of many groups still gives every value, about equally often."""
+    monkeypatch.setattr(imputation, "GROUP_DONORS", 16)
+    table = spark.range(6000).select(F.hex("id").alias(imputation.ROW), F.array(F.lit(0), F.lit(2)).alias("_leaves"),
+                                     F.when(F.col("id") < 200, F.col("id").cast("double")).alias("v"))
+    fills = imputation.leaf_donors(table, "v", 5)
+    counts = [r["count"] for r in fills.groupBy("fill").count().collect()]
+    assert len(counts) == 200 and sum(counts) == 5800
+    assert max(counts) < 90

@@ -72,3 +72,16 @@ def test_a_later_run_keeps_reviewed_settings(spark, sf001, tmp_path):
     assert [(r.path_id, r.f, r.n_flagged) for r in again] == [(first, 0.1, 1)]
     assert I.review_round(spark, sf001, store).count() == 0
     assert I.bet_parameter_table(spark, sf001, store).where("f = 0.1").count() == 1
+
+
+def test_audit_of_folders_on_disk(spark, tmp_path):
+    sizes = {"raw/7/T1/a": 3, "raw/7/T1/b": 0, "raw/7/T1/sub/c": 1, "raw/8/DTI/a": 1, "raw/readme": 1, "raw/8/note": 1,
+             "nii/7/T1/data.nii": 0, "nii/8/DTI/data.nii": 12, "nii/9/T1/data.nii": 5, "nii/9/T1/T1_brain.nii.gz": 0}
+    for path, size in sizes.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(bytes(size))
+    (tmp_path / "raw/10").mkdir()
+    rows = I.study_folder_audit(spark, f"file:{tmp_path}", "raw", "/nii/").collect()
+    got = {r["id"]: (r["raw_series"], r["raw_files"], r["converted_series"], r["nii_bytes"], r["exist_t1"], r["exist_dti"],
+                     r["bet_pending"]) for r in rows}
+    assert got == {"7": (1, 2, 0, 0, 1, 0, True), "8": (1, 1, 1, 12, 0, 1, False), "9": (0, 0, 0, 0, 1, 0, False)}

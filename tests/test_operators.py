@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import types as T
+
 from brainframe.operators import cleaning
 from brainframe.operators.reshape import attach, nest, stack_results, unnest
-from brainframe.sources.listing import scan_files
+from brainframe.sources import read_csv_table, scan_files
 
 
 def test_attach_matches_null_keys(spark):
@@ -59,3 +62,12 @@ def test_select_range_by_position(spark):
     df = spark.createDataFrame([(1, 2, 3, 4)], "id int, mmse int, moca int, cdt int")
     assert cleaning.select_range(df, "mmse", "moca", rename={"moca": "MoCA"}).columns == ["mmse", "MoCA"]
     assert cleaning.select_range(df, "mmse", "moca", drop=True).columns == ["id", "cdt"]
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    schema = "id long, score double, name string"
+    (tmp_path / "sheet.csv").write_text("name,extra,score,id\nx,1,2.5,7\nNA,,NA,8\n,3,word,9\n")
+    table = read_csv_table(spark, str(tmp_path / "sheet.csv"), T.StructType.fromDDL(schema))
+    assert [tuple(r) for r in table.orderBy("id").collect()] == [(7, 2.5, "x"), (8, None, None), (9, None, None)]
+    with pytest.raises(ValueError, match="age"):
+        read_csv_table(spark, str(tmp_path / "sheet.csv"), T.StructType().add("age", "double"))
