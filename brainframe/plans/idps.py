@@ -16,8 +16,9 @@ from brainframe.plans.cohort import assemble_cohort, write_result
 from brainframe.plans.regional import regional_models_of
 from brainframe.session import output_dir
 from brainframe.sources import read_table
+from brainframe.sources.parts import bucket, replace_parts
 from brainframe.sources.tables import source_key
-from brainframe.sources.versioned import latest_version, read_version, replace_groups, upsert_version, write_version
+from brainframe.sources.versioned import replace_groups, upsert
 
 MEASURE_COLUMNS = ["family", "subset", "id", "name", "value"]
 # Atlas whose labels form the regional grey-matter measure.
@@ -61,15 +62,12 @@ def measures_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collect_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every subject's measures in one long table, stored partitioned by family and
-    subset; a rerun replaces the (family, subset, subject) groups it recomputes."""
-    fresh = measures_of(spark, tables_dir)
-    path = output_dir(spark, "measures", source_key(tables_dir))
-    current = latest_version(spark, path)
-    merged = fresh if current is None else replace_groups(read_version(spark, path, current), fresh,
-                                                          ["family", "subset", "id"])
-    number = write_version(merged.select(*MEASURE_COLUMNS), path, ["family", "subset"])
-    return read_version(spark, path, number).select(*MEASURE_COLUMNS)
+    """Every subject's measures in one long table, stored by family and subset; a rerun
+    replaces the subjects it measures, in those subsets where a measure changed."""
+    return replace_parts(
+        measures_of(spark, tables_dir).select(*MEASURE_COLUMNS), F.concat_ws("-", "family", "subset"),
+        output_dir(spark, "measures", source_key(tables_dir)),
+        lambda stored, fresh: replace_groups(stored, fresh, ["family", "subset", "id"]))
 
 
 def whole_brain_idps_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,17 +119,19 @@ def upsert_regional_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge freshly measured regional values into the stored regional table by
     (id, measure, region); rerunning with the same measures changes nothing."""
     target = read_table(spark, tables_dir, "regional").dropDuplicates()
-    path = output_dir(spark, "store", "regional", source_key(tables_dir))
-    return upsert_version(spark, path, regional_idps_of(spark, tables_dir), ["id", "measure", "region"],
-                          target.select(*REGIONAL_COLUMNS))
+    return replace_parts(
+        regional_idps_of(spark, tables_dir).select(*REGIONAL_COLUMNS), bucket(),
+        output_dir(spark, "store", "regional", source_key(tables_dir)),
+        lambda stored, fresh: upsert(stored, fresh, ["id", "measure", "region"]), target.select(*REGIONAL_COLUMNS))
 
 
 def upsert_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge freshly measured whole-brain volumes into the stored volume table by subject."""
     target = read_table(spark, tables_dir, "volumes").dropDuplicates()
-    path = output_dir(spark, "store", "volumes", source_key(tables_dir))
-    return upsert_version(spark, path, whole_brain_idps_of(spark, tables_dir), ["id"],
-                          target.select(*VOLUME_COLUMNS))
+    return replace_parts(
+        whole_brain_idps_of(spark, tables_dir).select(*VOLUME_COLUMNS), bucket(),
+        output_dir(spark, "store", "volumes", source_key(tables_dir)),
+        lambda stored, fresh: upsert(stored, fresh, ["id"]), target.select(*VOLUME_COLUMNS))
 
 
 # --- the same results as SQL statements -----------------------------------------------

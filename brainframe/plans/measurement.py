@@ -7,14 +7,14 @@ only per-subject step is a join to one geometry row for the voxel size.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brainframe.operators import voxels as V
 from brainframe.session import output_dir
 from brainframe.sources import read_table
-from brainframe.sources.tables import input_key
+from brainframe.sources.parts import measured_by_subject
+from brainframe.sources.tables import source_key
 
 # Tissue-fraction images and the masks that split grey matter and CSF.
 TISSUE_IMAGES = {"gmv": "pve_gm", "wmv": "pve_wm", "csfv": "pve_csf"}
@@ -96,39 +96,16 @@ def tissue_volumes_of(voxels: DataFrame, grid: DataFrame) -> DataFrame:
     return tissue_volumes_from(tissue_subjects(grid), tissue_sums(voxels))
 
 
-def incremental_by_subject(spark: SparkSession, compute, subjects: DataFrame, path: str,
-                           waves: int = 1) -> DataFrame:
-    """Compute per-subject results only for subjects not yet stored under ``path``.
-
-    Subjects are processed in ``waves`` hash buckets, each appended as its own
-    commit, so a job stopped part-way keeps the finished buckets and a rerun does
-    only the rest. Every wave reads the input once. ``compute`` maps a DataFrame of ids to
-    result rows keyed by ``id``.
-    """
-    try:
-        done = spark.read.parquet(path).select("id")
-    except AnalysisException:
-        done = None
-    todo = subjects.select("id").distinct()
-    if done is not None:
-        todo = todo.join(done, "id", "left_anti")
-    for wave in range(waves):
-        part = todo if waves == 1 else todo.filter(F.pmod(F.hash("id"), F.lit(waves)) == wave)
-        compute(part).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
-
-
 def tissue_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tissue volumes per subject; subjects already measured are skipped on a rerun, until
-    the voxel or grid files change."""
+    """Tissue volumes per subject. They are stored, and a later run measures only subjects
+    near which voxel or grid files changed, or which a stopped run had left."""
     voxels, grid = _tables(spark, tables_dir, "voxels", "grid")
-    path = output_dir(spark, "tissue_volumes", input_key(spark, tables_dir, "voxels", "grid"))
-    subjects = grid.filter(F.col("image").isin(list(TISSUE_IMAGES.values()))).select("id")
+    path = output_dir(spark, "tissue_volumes", source_key(tables_dir))
 
-    def compute(ids: DataFrame) -> DataFrame:
-        return tissue_volumes_of(voxels.join(ids, "id", "left_semi"), grid.join(ids, "id", "left_semi"))
+    def measure(subjects: Column) -> DataFrame:
+        return tissue_volumes_of(voxels.where(subjects), grid.where(subjects)).select(*TISSUE_COLUMNS)
 
-    return incremental_by_subject(spark, compute, subjects, path).select(*TISSUE_COLUMNS)
+    return measured_by_subject(spark, tables_dir, ["voxels", "grid"], path, measure)
 
 
 # --- labels, atlases, lesions, tracts -------------------------------------------------

@@ -11,7 +11,7 @@ import hashlib
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,18 +49,23 @@ def source_key(tables_dir: str) -> str:
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def file_states(table: DataFrame, *columns: Column) -> DataFrame:
+    """``(file, size, time)`` of the files that a table's rows are in, and the given columns."""
+    return table.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
+                        F.col("_metadata.file_modification_time").alias("time"), *columns).distinct()
+
+
 def input_key(spark: SparkSession, tables_dir: str, *names: str) -> str:
     """A short name for the given tables as they are now: their files' paths, sizes and times.
 
-    Results stored under it are found again until a file is changed, added or removed.
+    Results stored under it are found again until a file is changed, added or removed. Files
+    are listed, not read.
     """
     digest = hashlib.sha1()
     for name in names:
         path = table_path(tables_dir, name)
-        stored = spark.read.parquet(path) if path_exists(spark, path) else spark.read.text(
-            posixpath.join(tables_dir, f"{name}.csv"))
-        files = stored.select("_metadata.file_path", "_metadata.file_size",
-                                                "_metadata.file_modification_time").distinct()
+        path = path if path_exists(spark, path) else posixpath.join(tables_dir, f"{name}.csv")
+        files = file_states(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path))
         count, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first()
         digest.update(f"{path} {count} {total}\n".encode())
     return digest.hexdigest()[:12]

@@ -48,17 +48,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     return j.select(*keys, *[F.when(hit, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in values])
 
 
-def upsert_version(spark: SparkSession, path: str, source: DataFrame, keys: list[str], seed: DataFrame,
-                   partition_by: list[str] | None = None) -> DataFrame:
-    """Merge ``source`` into the latest stored version (``seed`` when nothing is stored)
-    and store the result as the next version; returns that version."""
-    current = latest_version(spark, path)
-    target = seed if current is None else read_version(spark, path, current)
-    merged = upsert(target.select(*seed.columns), source.select(*seed.columns), keys)
-    number = write_version(merged, path, partition_by)
-    return read_version(spark, path, number).select(*seed.columns)
-
-
 def replace_groups(target: DataFrame, source: DataFrame, group_keys: list[str]) -> DataFrame:
     """All rows of ``source``, plus the rows of ``target`` whose group (``group_keys``)
     the source does not hold: a group is replaced whole."""

@@ -7,6 +7,7 @@ from compare import assert_frames_match, spark_rows
 from study_tables import duck
 
 from brainframe.plans import measurement as M
+from brainframe.sources import parts
 
 CASES = [
     ("tissue_volumes", M.TISSUE_VOLUMES_SQL),
@@ -33,23 +34,44 @@ def test_measurement_matches_sql(spark, request, which, name, sql):
     assert_frames_match(got, want)
 
 
-def test_tissue_volumes_skip_finished_subjects(spark, sf001, tmp_path):
-    voxels = M.read_table(spark, sf001, "voxels")
+def test_tissue_volumes_measure_changed_buckets_only(spark, sf001, tmp_path, monkeypatch):
+    """A stopped run keeps what it stored, and a new subject has only its own bucket measured."""
+    tables = str(tmp_path)
+    voxels = M.read_table(spark, sf001, "voxels").where("image like 'pve%' or image like 'mask%'")
     grid = M.read_table(spark, sf001, "grid")
-    path = str(tmp_path / "tissue")
-    subjects = grid.filter("image = 'pve_gm'").select("id")
-    calls = []
-
-    def compute(ids):
-        calls.append(ids.count())
-        return M.tissue_volumes_of(voxels.join(ids, "id", "left_semi"), grid.join(ids, "id", "left_semi"))
-
-    first = M.incremental_by_subject(spark, compute, subjects.limit(5), path).count()
-    assert first == 5 and sum(calls) == 5
-    calls.clear()
-    total = M.incremental_by_subject(spark, compute, subjects, path)
-    assert sum(calls) == subjects.distinct().count() - 5
-    assert total.count() == subjects.distinct().count() == total.select("id").distinct().count()
+    late = grid.where("image = 'pve_gm'").agg({"id": "max"}).first()[0]
+    voxels.where(f"id <> {late}").write.parquet(f"{tables}/voxels.parquet")
+    grid.where(f"id <> {late}").write.parquet(f"{tables}/grid.parquet")
+    measured, of = [], M.tissue_volumes_of
+
+    def watched(voxels, grid):
+        found = of(voxels, grid)
+        measured.append({r.id for r in grid.select("id").distinct().collect()})
+        if sum(bool(m) for m in measured) == stop_at:
+            raise InterruptedError
+        return found
+
+    monkeypatch.setattr(M, "tissue_volumes_of", watched)
+    monkeypatch.setattr(parts, "WAVE_BUCKETS", 16)
+    stop_at = 3
+    with pytest.raises(InterruptedError):
+        M.tissue_volumes(spark, tables)
+    done = measured[1] | measured[2]
+    measured.clear()
+    stop_at = None
+    M.tissue_volumes(spark, tables)
+    assert measured[0] == set() and done and not done & set().union(*measured)
+    voxels.where(f"id = {late}").write.mode("append").parquet(f"{tables}/voxels.parquet")
+    grid.where(f"id = {late}").write.mode("append").parquet(f"{tables}/grid.parquet")
+    measured.clear()
+    now = M.tissue_volumes(spark, tables)
+    everyone = {r.id for r in grid.select("id").distinct().collect()}
+    again = set().union(*measured)
+    assert late in again and len(again) < len(everyone) / 4
+    assert_frames_match(spark_rows(now), spark_rows(of(voxels, grid).select(*now.columns)))
+    measured.clear()
+    M.tissue_volumes(spark, tables)
+    assert measured == [set()]
 
 
 def test_lesion_mask_counts_equal_lesion_volume(spark, sf001):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from brainframe.plans import inventory, measurement
 from brainframe.sources import read_table, write_table
+from brainframe.sources.parts import replace_parts, stored_parts
+from brainframe.sources.versioned import replace_groups
 
 
 def test_a_result_still_reads_after_another_run(spark, sf001, odd):
@@ -42,3 +44,24 @@ def test_sheets_may_be_csv(spark, sf001, tmp_path):
     again = read_table(spark, str(tmp_path), "volumes")
     assert again.schema == volumes.schema
     assert again.exceptAll(volumes).isEmpty() and volumes.exceptAll(again).isEmpty()
+
+
+def test_replacing_touches_changed_parts_only(spark, tmp_path):
+    """Subjects of a family that is measured again are replaced; other families keep their files."""
+    path = str(tmp_path / "measures")
+    schema = "family string, id long, value double"
+
+    def put(rows):
+        table = replace_parts(spark.createDataFrame(rows, schema), F.col("family"), path,
+                              lambda old, new: replace_groups(old, new, ["family", "id"]))
+        return sorted(tuple(r) for r in table.collect()), stored_parts(spark, path)
+
+    rows = [("a", 1, 1.0), ("a", 1, 2.0), ("a", 2, 3.0), ("b", 1, 4.0), ("c", 1, None)]
+    got, (number, first) = put(rows)
+    assert got == sorted(rows, key=str) and number == 1
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    assert put(rows)[1] == (1, first)  # nothing changed, nothing written
+    got, (number, second) = put([("a", 1, 9.0), ("b", 1, 4.0)])
+    assert got == [("a", 1, 9.0), ("a", 2, 3.0), ("b", 1, 4.0), ("c", 1, None)] and number == 2
+    assert second["b"] == first["b"] and second["c"] == first["c"] and second["a"][1] != first["a"][1]
+    assert all(p.stat().st_mtime_ns == t for p, t in files.items())
