@@ -117,25 +117,22 @@ def train(matrix: np.ndarray, squares: np.ndarray, codes: np.ndarray, at: np.nda
         row, (high, low) = np.arange(len(now)), np.divmod(codes[now], DIGIT)
         first[row, high] -= 1
         second[row, low] -= 1
-        slope = np.zeros_like(matrix)
-        grad = _views(slope)
-        grad["first"][:] = first.T @ hidden
-        grad["second"][:] = second.T @ hidden
-        grad["first_bias"][:] = first.sum(axis=0)
         onehot = np.zeros((len(now), DIGIT), np.float32)
         onehot[row, high] = 1
-        grad["second_bias"][:] = onehot.T @ second
         back = (first @ parts["first"] + second @ parts["second"]) * (1 - hidden * hidden)
-        grad["bias"][:] = back.sum(axis=0)
-        grad["places"][:] = np.einsum("nod,nd->od", vectors, back)
-        order = np.argsort(around, axis=None, kind="stable")
+        slope = np.empty_like(matrix[CODES + 1:])
+        # All parts but the word vectors, in the order of their rows.
+        np.concatenate([np.einsum("nod,nd->od", vectors, back), back.sum(axis=0)[None], first.T @ hidden, second.T @ hidden,
+                        first.sum(axis=0).reshape(-1, WIDTH), (onehot.T @ second).reshape(-1, WIDTH)], out=slope)
+        order = np.argsort(around.astype(np.int16), axis=None, kind="stable")
         flat = around.reshape(-1)[order]
         starts = np.nonzero(np.diff(flat, prepend=-1))[0]
         moved = (back[:, None, :] * parts["places"]).reshape(-1, WIDTH)[order]
-        grad["words"][flat[starts]] = np.add.reduceat(moved, starts, axis=0)
-        slope /= len(now)
-        squares += slope * slope
-        matrix -= RATE * slope / np.sqrt(squares + 1e-8)
+        # Only the vectors of words around these positions move.
+        for rows, change in ((slice(CODES + 1, None), slope), (flat[starts], np.add.reduceat(moved, starts, axis=0))):
+            change /= len(now)
+            squares[rows] += change * change
+            matrix[rows] -= RATE * change / np.sqrt(squares[rows] + 1e-8)
         used[CODES + 1:] += len(now)
         used[flat[starts]] += np.diff(starts, append=len(flat))
     return used
@@ -197,8 +194,9 @@ def with_word_shares(documents: DataFrame, text_column: str = "text") -> DataFra
     """
     # Equal texts have equal means, so rows are told apart by their text alone.
     key = F.struct(F.xxhash64(text_column).alias("hash"), F.length(text_column).alias("length"))
-    found = documents.select(key.alias("_key"), F.explode(_terms(F.col(text_column))).alias("term"))
-    found = found.groupBy("_key", "term").agg(F.count(F.lit(1)).alias("n"))
+    # Once for each text, not again for each of its words.
+    keyed = documents.select(key.alias("_key"), _terms(F.col(text_column)).alias("_terms"))
+    found = keyed.select("_key", F.explode("_terms").alias("term")).groupBy("_key", "term").agg(F.count(F.lit(1)).alias("n"))
     counts = found.groupBy("term").agg(F.sum("n").alias("count"))
     code = F.col("term").bitwiseAND(F.lit(CODES - 1))
     codes = counts.groupBy(code.alias("code")).agg(F.sum("count").alias("total"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from brainframe.session import written_copy
 from brainframe.sources.tables import table_path
@@ -52,6 +53,20 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding, path: str) -> list[int]:
+    """Ids of a whole text by the tokenizer in ``path``, whose ``byte_encoding`` is given.
+
+    tiktoken cannot split a text with very much white space in a row; the file's own library can.
+    """
+    try:
+        return encoding.encode(text, allowed_special="all")
+    except ValueError:
+        return _file_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
+_file_tokenizer = cache(Tokenizer.from_file)
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text",
                  capacity: int = CAPACITY) -> DataFrame:
     """``(id, piece, start, length, ids_crc32)``: each document's token ids cut to ``capacity``.
@@ -67,7 +82,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
         for batch in batches:
             which, out = [], []
             for row, text in enumerate(batch.column("text")):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), SEPARATOR], dtype="<u4")
+                ids = np.array([*token_ids(text.as_py() or "", encoding, tokenizer), SEPARATOR], dtype="<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):

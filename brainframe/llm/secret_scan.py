@@ -25,8 +25,10 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ASSIGN_LEAST = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# Shorter strings say too little to be told by their format; the shortest known one has 20.
+FORMAT_LEAST = 20
 # Access keys and hexadecimal strings lie inside such runs.
-RUN = re.compile(r"[A-Za-z0-9+/_=.-]{20,}")
+RUN = re.compile(r"[A-Za-z0-9+/_=.-]{%d,}" % FORMAT_LEAST)
 KINDS = ("assign", "access", "hex", "format")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 REPLACEMENT = "[SECRET]"
@@ -124,8 +126,13 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in ACCESS.finditer(text, start, end)]
         found += [("hex", *m.span()) for m in HEX.finditer(text, start, end)]
     taken = sorted((start, end) for _, start, end in found)
+    at = reach = 0
     for start, end in runs:
-        if not any(a < end and start < b for a, b in taken):
+        # Both lists are in order, so one walk along them finds which runs a span touches.
+        while at < len(taken) and taken[at][0] < end:
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= start:
             start, end = start + len(text[start:end]) - len(text[start:end].lstrip("=.-")), end
             end -= len(text[start:end]) - len(text[start:end].rstrip(".-"))
             if end > start and credential_score(text[start:end]) >= MARGIN:

@@ -34,6 +34,12 @@ def reference_tokenizer(path):
     return Tokenizer.from_file(path)
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a\n" + "\t " * 500_000 + "b c" + " " * 700_000, "x" * 200_000])
+def test_ids_of_extreme_texts(vocabulary, text):
+    want = reference_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, packing.byte_encoding(vocabulary), vocabulary) == want
+
+
 def test_round_trip(spark, vocabulary):
     long = "many words follow one another here " * 2000
     texts = [None, "", "a", "a", "<|endoftext|>", "Straße 漢字", long, long, "word " * 2047, "word " * 2048,
