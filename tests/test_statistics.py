@@ -176,6 +176,19 @@ def test_fisher_on_a_large_table_with_a_rare_value():
     assert time.perf_counter() - start < 1
 
 
+def test_fisher_on_thirty_thousand_rows():
+    """The sum over whole branches equals plain enumeration, and stays fast on large margins."""
+    rng = np.random.default_rng(4)
+    for shape in [(2, 3), (3, 3), (2, 4), (4, 2)] * 8:
+        table = rng.integers(0, 4, shape)
+        if table.sum(axis=0).all() and table.sum(axis=1).all():
+            assert math.isclose(fisher_exact(table), _brute_fisher(table), rel_tol=1e-9)
+    start = time.perf_counter()
+    assert 0.01 < fisher_exact([[10000, 9990, 3], [5000, 4900, 1], [50, 60, 1]]) < 0.1
+    assert 0 < fisher_exact([[10000, 9000, 8], [5000, 5900, 1], [50, 60, 1]]) < 1e-20
+    assert time.perf_counter() - start < 2
+
+
 def test_describe_continuous_matches_pandas(spark, sf001, cohort_pdf):
     got = S.describe_cohort_continuous(spark, sf001).toPandas()
     pdf = cohort_pdf.copy()
