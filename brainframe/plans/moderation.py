@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brainframe.operators import bootstrap, regression
-from brainframe.operators.ranking import equal_groups, global_row_number
+from brainframe.operators.ranking import equal_groups
 from brainframe.plans.cohort import BUILD_COHORT_SQL, burden_code, cohort_input, write_result
 from brainframe.session import cut_lineage
 
@@ -51,8 +51,8 @@ SLOPE_COLUMNS = MODEL_KEYS + ["slope_mild", "slope_moderate", "slope_advanced"]
 def tertiles_exact(cohort: DataFrame, col: str = "wmhv", out: str = "wmhv_level") -> DataFrame:
     """Rows cut into three consecutive groups by ``col`` (ties by id, then education),
     sizes differing by at most one with larger groups first."""
-    numbered = global_row_number(cohort, [col, "id", "education"], "_position")
-    return numbered.withColumn(out, equal_groups(F.col("_position"), F.col("_total"), 3)).drop("_position", "_total")
+    rest = F.shiftrightunsigned(F.xxhash64(*cohort.columns), 2)  # tells other rows apart
+    return equal_groups(cohort.withColumn("_rest", rest), [col, "id", "education", "_rest"], 3, out).drop("_rest")
 
 
 def tertiles_approx(cohort: DataFrame, col: str = "wmhv", out: str = "wmhv_level",

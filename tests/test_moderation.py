@@ -9,8 +9,8 @@ import pytest
 from compare import assert_frames_match, spark_rows
 from study_tables import duck
 
-from brainframe.operators import bootstrap
-from brainframe.operators.ranking import equal_groups, global_row_number
+from brainframe.operators import bootstrap, ranking
+from brainframe.operators.ranking import global_row_number
 from brainframe.plans import moderation as MD
 
 
@@ -29,7 +29,8 @@ def test_tertiles_and_trim_counts_match_sql(spark, request, which):
 def test_equal_groups_sizes(spark, n):
     df = spark.createDataFrame([(i, float(i % 5)) for i in range(n)], "id long, v double")
     numbered = global_row_number(df, ["v", "id"], "pos", partitions=3)
-    lv = numbered.select("v", "id", equal_groups(numbered.pos, numbered._total, 3).alias("g")).toPandas()
+    assert [r.pos for r in sorted(numbered.collect(), key=lambda r: (r.v, r.id))] == list(range(1, n + 1))
+    lv = ranking.equal_groups(df, ["v", "id"], 3, "g").toPandas()
     sizes = lv.g.value_counts().reindex(range(3), fill_value=0).tolist()
     base, extra = divmod(n, 3)
     assert sizes == [base + (1 if k < extra else 0) for k in range(3)]
@@ -144,3 +145,16 @@ def test_blocks_of_a_chunk_draw_every_row_alike(spark, monkeypatch):
     assert len(sums) == 2000 and (sums["m0_0"] == 50).all()
     means = sums["m0_1"] / 50
     assert abs(means.mean() - 24.5) < 0.2 and abs(means.std() - 14.43 / math.sqrt(50)) < 0.15
+
+
+def test_equal_groups_match_a_full_sort(spark, monkeypatch):
+    """Cuts through hot values, extreme values and tables smaller than the number of groups."""
+    monkeypatch.setattr(ranking, "FEW_ROWS", 5)
+    rng = np.random.default_rng(8)
+    values = [*np.round(rng.normal(size=150), 1), *[0.5] * 200, 1e300, -1e300, 1e-300, 0.0]
+    for count in (len(values), 2, 1, 0):
+        rows = [(float(v), (1 << 60) + i * 7 % 1000) for i, v in enumerate(values[:count])]
+        table = spark.createDataFrame(rows, "v double, id long").repartition(5)
+        got = {(r.v, r.id): r.g for r in ranking.equal_groups(table, ["v", "id"], 3, "g").collect()}
+        sizes = [count // 3 + (g < count % 3) for g in range(3)]
+        assert [got[r] for r in sorted(rows)] == [g for g, n in enumerate(sizes) for _ in range(n)]
