@@ -73,7 +73,8 @@ class _Reader(HTMLParser):
                     self.close_down_to(place)
                     break
         if tag in VOID_TAGS:
-            self.parts.append(" ")
+            # A wbr only marks where a word may be broken.
+            self.parts.append("" if tag == "wbr" else " ")
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         self.open.append((tag, frozenset(NAME_WORD.findall(names.lower()))))
@@ -82,6 +83,9 @@ class _Reader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # A slash closes pictures, formulas and what is in them; other elements ignore it.
+        if tag not in VOID_TAGS and any(name in ("svg", "math") for name, _ in self.open):
+            self.close_down_to(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:

@@ -74,3 +74,8 @@ def test_odd_rows(spark, field):
     assert found[5].startswith("cut off here")
     assert found[6].count("\n") == 4999
     assert table.limit(0).select(html_extraction.main_text(table.html)).count() == 0
+
+
+def test_breaks_and_self_closed_pictures():
+    page = '<p>super<wbr>cali <svg/>after, <svg><path d="x"/><title>hidden</title></svg>end <math><mi>x</mi><none/></math><b/>bold</p>'
+    assert [b.text for b in read_blocks(page)] == ["supercali after, end xbold"]
