@@ -34,9 +34,12 @@ def report_lines(reports: DataFrame) -> DataFrame:
                          (number(0) * number(1)).alias("gm_voxels"), (number(0) * number(2)).alias("gm_mm3"))
 
 
-def compare_reports(lines: DataFrame, measured: DataFrame) -> DataFrame:
-    """Reported beside measured volumes, for every label that the report or the atlas holds."""
-    reported = measured.join(lines.select("id", "atlas").distinct(), ["id", "atlas"], "left_semi").select(
+def compare_reports(reports: DataFrame, measured: DataFrame) -> DataFrame:
+    """Reported beside measured volumes, for every label that the report or the atlas holds.
+
+    A blank report still has all labels of its atlas."""
+    lines = report_lines(reports)
+    reported = measured.join(reports.select("id", "atlas").distinct(), ["id", "atlas"], "left_semi").select(
         *KEY, F.col("gm_mm3").alias("measured_mm3"))
     return lines.drop("valid").join(reported, KEY, "full_outer").withColumn(
         "difference_mm3", F.col("gm_mm3") - F.col("measured_mm3"))
@@ -49,7 +52,7 @@ def region_stats_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = report_lines(reports)
     broken = lines.where("not valid").select("id", "atlas").distinct()
     broken.write.parquet(run_dir(spark, "quarantine", "region_reports"))
-    return compare_reports(lines, atlas_volumes_of(voxels, grid, atlas))
+    return compare_reports(reports, atlas_volumes_of(voxels, grid, atlas))
 
 
 # The same result as one SQL statement; ``{ATLAS_VOLUMES_SQL}`` stands for that job's statement.
@@ -68,7 +71,7 @@ WITH lines AS (
   FROM valid
 ), measured AS (
   SELECT id, atlas, label, gm_mm3 AS measured_mm3 FROM ({ATLAS_VOLUMES_SQL})
-  WHERE (id, atlas) IN (SELECT (id, atlas) FROM reported)
+  WHERE (id, atlas) IN (SELECT (id, atlas) FROM region_reports)
 )
 SELECT *, gm_mm3 - measured_mm3 AS difference_mm3 FROM reported FULL JOIN measured USING (id, atlas, label)
 """

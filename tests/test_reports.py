@@ -22,3 +22,11 @@ def test_broken_lines_have_no_values(spark):
     assert sorted(tuple(r)[2:] for r in rows.collect()) == [
         (1, True, 10, 0.5, 5.0, 10.0), (2, True, 0, None, None, None),
         (3, False, None, None, None, None), (4, False, None, None, None, None)]
+
+
+def test_a_blank_report_lists_the_labels_of_its_atlas(spark):
+    made_up = spark.createDataFrame([(1, "a", " \n"), (2, "a", "0.5 2 3.0")], "id long, atlas string, text string")
+    measured = spark.createDataFrame([(1, "a", 1, 5.0), (1, "b", 1, 6.0), (2, "a", 1, 2.0), (3, "a", 1, 1.0)],
+                                     "id long, atlas string, label int, gm_mm3 double")
+    rows = reports.compare_reports(made_up, measured).select("id", "atlas", "label", "gm_mm3", "measured_mm3").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, "a", 1, None, 5.0), (2, "a", 1, 1.5, 2.0)]
