@@ -60,10 +60,18 @@ class _Reader(HTMLParser):
         if self.open and self.open[-1][0] == "head":
             self.close_down_to(len(self.open) - 1)
 
+    def in_picture(self) -> bool:
+        """Inside a picture or formula, where elements follow rules of their own."""
+        return any(name in ("svg", "math") for name, _ in self.open)
+
+    def is_block(self, tag: str) -> bool:
+        # A picture may have a title too, which does not end the text around it.
+        return tag in BLOCK_TAGS and not (tag == "title" and self.in_picture())
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_TAGS:
             self.end_head()
-        if tag in BLOCK_TAGS:
+        if self.is_block(tag):
             self.flush()
             closes, within = CLOSED_BY.get(tag, ({"p"}, {"td", "th", "button"}))
             for place in range(len(self.open) - 1, -1, -1):
@@ -84,11 +92,11 @@ class _Reader(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         # A slash closes pictures, formulas and what is in them; other elements ignore it.
-        if tag not in VOID_TAGS and any(name in ("svg", "math") for name, _ in self.open):
+        if tag not in VOID_TAGS and self.in_picture():
             self.close_down_to(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+        if self.is_block(tag):
             self.flush()
         for place in range(len(self.open) - 1, -1, -1):
             if self.open[place][0] == tag:
