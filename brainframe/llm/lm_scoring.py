@@ -14,21 +14,24 @@ Words are hashed to codes of two digits, and the second digit is predicted given
 first, which keeps the cost per word at two small softmaxes. The words that share a code are
 told apart by how often each occurs in the corpus: a word's probability is that of its code
 times its share of the code's occurrences. The table of these shares grows with the
-vocabulary and never leaves Spark.
+vocabulary; tasks are sent the common words, of which there can only be so many, and texts
+are joined with the table for the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brainframe.llm.filter_audit import pieces
+from brainframe.session import staged_copy
 from brainframe.sources.tables import table_path
 
 DIGIT = 64
@@ -39,13 +42,14 @@ OFFSETS = (-2, -1, 1, 2)
 GAP = 2  # blanks between documents, as many as the window reaches
 ROUNDS = 2
 BATCH = 1024
-BLOCK = 8192  # words scored at once
+COMMON = 1 << 17  # one in so many occurrences makes a word common
+PIECE_BYTES = 4 << 20  # text held as words at once, but for longer single texts
 RATE = 0.1
 SEED = 5
 
 # Rows of the parameter matrix: word vectors, one scale for each window place, a bias, the
 # output vectors of both digits, the first digit's biases, the second's given the first.
-PARTS = {"words": CODES + 1, "places": len(OFFSETS), "bias": 1, "first": DIGIT, "second": DIGIT,
+PARTS = {"words": CODES + 1, "places": len(OFFSETS), "bias": 1, "digits": 2 * DIGIT,
          "first_bias": DIGIT // WIDTH, "second_bias": DIGIT * DIGIT // WIDTH}
 
 
@@ -59,7 +63,7 @@ def _views(matrix: np.ndarray) -> dict[str, np.ndarray]:
 def new_parameters(seed: int = SEED) -> np.ndarray:
     matrix = np.zeros((sum(PARTS.values()), WIDTH), np.float32)
     parts, rng = _views(matrix), np.random.default_rng(seed)
-    for name in ("words", "first", "second"):
+    for name in ("words", "digits"):
         parts[name][:] = rng.normal(0, 0.1, parts[name].shape)
     parts["places"][:] = 1
     return matrix
@@ -76,65 +80,76 @@ def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.array(lengths, np.int64)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
+def _predict(parts: dict[str, np.ndarray], codes: np.ndarray, start: int, end: int):
+    """The network's view of the words from ``start`` to ``end``, each hidden in turn.
 
-
-def _forward(parts: dict[str, np.ndarray], codes: np.ndarray, at: np.ndarray):
-    """Hidden layer and the probabilities of both digits at the given positions."""
-    around = codes[at[:, None] + np.array(OFFSETS)]
-    vectors = parts["words"][around]
-    hidden = np.tanh(np.einsum("nod,od->nd", vectors, parts["places"]) + parts["bias"])
-    first = _softmax(hidden @ parts["first"].T + parts["first_bias"])
-    second = _softmax(hidden @ parts["second"].T + parts["second_bias"][codes[at] // DIGIT])
-    return around, vectors, hidden, first, second
-
-
-def log_probabilities(matrix: np.ndarray, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Log probability of the words at the given positions, from the words around them."""
-    parts, out = _views(matrix), np.empty(len(at))
-    for start in range(0, len(at), BLOCK):
-        now = at[start:start + BLOCK]
-        _, _, _, first, second = _forward(parts, codes, now)
-        row = np.arange(len(now))
-        high, low = np.divmod(codes[now], DIGIT)
-        out[start:start + BLOCK] = np.log(first[row, high] + 1e-30) + np.log(second[row, low] + 1e-30)
-    return out
-
-
-def train(matrix: np.ndarray, squares: np.ndarray, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One pass over the given positions, in place; returns how often each row was used.
+    One column for each word: vectors (with those of ``GAP`` more words on either side), hidden
+    layer, and the weights of both digits, of which their sums make probabilities.
+    """
+    vectors = np.ascontiguousarray(parts["words"][codes[start - GAP:end + GAP]].T)
+    hidden = np.repeat(parts["bias"].T, end - start, axis=1)
+    for offset, place in zip(OFFSETS, parts["places"], strict=True):
+        hidden += vectors[:, GAP + offset:GAP + offset + end - start] * place[:, None]
+    np.tanh(hidden, out=hidden)
+    digits = (parts["digits"] @ hidden).reshape(2, DIGIT, -1)
+    digits[0] += parts["first_bias"][:, None]
+    digits[1] += parts["second_bias"][codes[start:end] // DIGIT % DIGIT].T
+    digits -= digits.max(axis=1, keepdims=True)
+    np.exp(digits, out=digits)
+    return vectors, hidden, digits, digits.sum(axis=1)
+
+
+def log_probabilities(matrix: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Log probability of each word from the words around it; blanks have none."""
+    parts, out = _views(matrix), np.empty(len(codes))
+    for start in range(GAP, len(codes) - GAP, BATCH):
+        end = min(start + BATCH, len(codes) - GAP)
+        _, _, digits, sums = _predict(parts, codes, start, end)
+        high, low = np.divmod(codes[start:end] % CODES, DIGIT)
+        column = np.arange(end - start)
+        out[start:end] = np.log(digits[0, high, column] / sums[0] + 1e-30) + np.log(digits[1, low, column] / sums[1] + 1e-30)
+    return out[codes != BLANK]
+
+
+def train(matrix: np.ndarray, squares: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """One pass over all words, in place; returns how often each row was used.
 
     ``squares`` holds the summed squared gradients, by which steps shrink.
     """
     parts, used = _views(matrix), np.zeros(len(matrix))
-    for start in range(0, len(at), BATCH):
-        now = at[start:start + BATCH]
-        around, vectors, hidden, first, second = _forward(parts, codes, now)
-        row, (high, low) = np.arange(len(now)), np.divmod(codes[now], DIGIT)
-        first[row, high] -= 1
-        second[row, low] -= 1
-        onehot = np.zeros((len(now), DIGIT), np.float32)
-        onehot[row, high] = 1
-        back = (first @ parts["first"] + second @ parts["second"]) * (1 - hidden * hidden)
-        slope = np.empty_like(matrix[CODES + 1:])
+    slope = np.empty_like(matrix[CODES + 1:])
+    for start in range(GAP, len(codes) - GAP, BATCH):
+        end = min(start + BATCH, len(codes) - GAP)
+        vectors, hidden, digits, sums = _predict(parts, codes, start, end)
+        # Blanks are seen but not predicted.
+        share = (codes[start:end] != BLANK) / np.float32(end - start)
+        digits *= (share / sums)[:, None].astype(np.float32)
+        column, (high, low) = np.arange(end - start), np.divmod(codes[start:end] % CODES, DIGIT)
+        digits[0, high, column] -= share
+        digits[1, low, column] -= share
+        onehot = np.zeros((DIGIT, end - start), np.float32)
+        onehot[high, column] = 1
+        both = digits.reshape(2 * DIGIT, -1)
+        back = (parts["digits"].T @ both) * (1 - hidden * hidden)
+        moved, places = np.zeros_like(vectors), []
+        for offset, place in zip(OFFSETS, parts["places"], strict=True):
+            seen = slice(GAP + offset, GAP + offset + end - start)
+            places.append(np.einsum("dn,dn->d", vectors[:, seen], back))
+            moved[:, seen] += back * place[:, None]
         # All parts but the word vectors, in the order of their rows.
-        np.concatenate([np.einsum("nod,nd->od", vectors, back), back.sum(axis=0)[None], first.T @ hidden, second.T @ hidden,
-                        first.sum(axis=0).reshape(-1, WIDTH), (onehot.T @ second).reshape(-1, WIDTH)], out=slope)
-        order = np.argsort(around.astype(np.int16), axis=None, kind="stable")
-        flat = around.reshape(-1)[order]
-        starts = np.nonzero(np.diff(flat, prepend=-1))[0]
-        moved = (back[:, None, :] * parts["places"]).reshape(-1, WIDTH)[order]
-        # Only the vectors of words around these positions move.
-        for rows, change in ((slice(CODES + 1, None), slope), (flat[starts], np.add.reduceat(moved, starts, axis=0))):
-            change /= len(now)
-            squares[rows] += change * change
-            matrix[rows] -= RATE * change / np.sqrt(squares[rows] + 1e-8)
-        used[CODES + 1:] += len(now)
-        used[flat[starts]] += np.diff(starts, append=len(flat))
+        np.concatenate([places, back.sum(axis=1)[None], both @ hidden.T, digits[0].sum(axis=1).reshape(-1, WIDTH),
+                        (onehot @ digits[1].T).reshape(-1, WIDTH)], out=slope)
+        around = codes[start - GAP:end + GAP]
+        order = np.argsort(around.astype(np.int16), kind="stable")
+        starts = np.nonzero(np.diff(around[order], prepend=-1))[0]
+        rows = around[order[starts]]
+        # Only the vectors of words at these positions move.
+        for of, change in ((slice(CODES + 1, None), slope), (rows, np.add.reduceat(moved.T[order], starts, axis=0))):
+            total = squares[of] + change * change
+            squares[of] = total
+            matrix[of] -= RATE * change / np.sqrt(total + 1e-8)
+        used[CODES + 1:] += np.count_nonzero(share)
+        used[rows] += np.diff(starts, append=len(order))
     return used
 
 
@@ -143,16 +158,15 @@ def train_round(documents: DataFrame, matrix: np.ndarray, turn: int, text_column
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, squares, used = matrix.copy(), np.zeros_like(matrix), np.zeros(len(matrix))
         rng = np.random.default_rng(SEED + turn)
-        for batch in batches:
-            codes, _ = encode(batch.column(0).to_pylist())
-            words = np.nonzero(codes != BLANK)[0]
-            used += train(own, squares, codes, rng.permutation(words))
+        for piece in (p for batch in batches for p in pieces(batch, "text", PIECE_BYTES)):
+            texts = piece["text"].to_pylist()
+            used += train(own, squares, encode([texts[i] for i in rng.permutation(len(texts))])[0])
         row = np.nonzero(used)[0]
         values = own[row] * used[row, None]
         yield pa.record_batch({"row": row, "used": used[row]} | {f"v{i}": values[:, i] for i in range(WIDTH)})
 
     columns = ["used", *(f"v{i}" for i in range(WIDTH))]
-    learned = documents.select(text_column).mapInArrow(learn, ", ".join(["row long", *(f"{c} double" for c in columns)]))
+    learned = _texts(documents, text_column).mapInArrow(learn, ", ".join(["row long", *(f"{c} double" for c in columns)]))
     table = learned.groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
     matrix = matrix.copy()
     matrix[table["row"]] = (table[columns[1:]].to_numpy() / table[["used"]].to_numpy()).astype(np.float32)
@@ -171,40 +185,84 @@ def score(text: Column, matrix: np.ndarray) -> Column:
     """``(n_words, log_likelihood)`` of a text column; 0 and 0 for a text without words or null."""
     @F.pandas_udf("n_words long, log_likelihood double")
     def scores(texts: pd.Series) -> pd.DataFrame:
-        codes, lengths = encode(texts)
-        values = log_probabilities(matrix, codes, np.nonzero(codes != BLANK)[0])
-        own = np.repeat(np.arange(len(lengths)), lengths)
-        return pd.DataFrame({"n_words": lengths, "log_likelihood": np.bincount(own, values, len(lengths))})
+        def of_piece(some: pa.Array) -> pd.DataFrame:
+            codes, lengths = encode(some.to_pylist())
+            own = np.repeat(np.arange(len(lengths)), lengths)
+            return pd.DataFrame({"n_words": lengths, "log_likelihood": np.bincount(
+                own, log_probabilities(matrix, codes), len(lengths))})
+
+        batch = pa.record_batch({"text": pa.array(texts.fillna(""), pa.string())})
+        return pd.concat((of_piece(p["text"]) for p in pieces(batch, "text", PIECE_BYTES)), ignore_index=True)
 
     return scores(text)
 
 
-def _terms(text: Column) -> Column:
-    """A number for each word of a text, cut and lowered as in ``encode``; its last bits are the word's code."""
-    lower = F.translate(text, ascii_uppercase, ascii_lowercase)
-    words = F.filter(F.split(lower, r"[ \t\n\r\x0B\f]+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(F.lit(-CODES)).bitwiseOR(
-        F.crc32(w.cast("binary")).bitwiseAND(F.lit(CODES - 1))))
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of texts, cut and lowered as in ``encode``, and the place of each word's text."""
+    cut = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    place = np.repeat(np.arange(len(texts)), cut.value_lengths().to_numpy())
+    # White space at either end of a text leaves an empty word there.
+    filled = pc.not_equal(cut.flatten(), "")
+    return cut.flatten().filter(filled), place[filled.to_numpy(zero_copy_only=False)]
+
+
+def _texts(documents: DataFrame, text_column: str) -> DataFrame:
+    return documents.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+
+
+def word_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """``(word, count, code)`` for every word of a table's texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (p for batch in batches for p in pieces(batch, "text", PIECE_BYTES)):
+            found = _words(piece["text"])[0].value_counts()
+            yield pa.record_batch({"word": found.field(0), "n": found.field(1)})
+
+    return _texts(documents, text_column).mapInArrow(count, "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("count")).withColumn("code", F.crc32(F.col("word").cast("binary")) % CODES)
 
 
 def with_word_shares(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Adds ``word_share``: the mean log share that a text's words have in the occurrences of their codes.
 
-    Shares are counted over all rows of ``documents``; null for a text without words.
+    Shares are counted over all rows of ``documents``; null for a text without words. Words
+    that make up at least one in ``COMMON`` of all occurrences, so at most that many, are sent to
+    every task; only the others are shuffled with their texts.
     """
+    counts, _ = staged_copy(word_counts(documents, text_column))
+    codes = counts.groupBy("code").agg(F.sum("count").alias("total"))
+    shares = counts.join(F.broadcast(codes), "code").select(
+        "word", "count", F.log(F.col("count") / F.col("total")).alias("share"))
+    least = (counts.agg(F.sum("count")).first()[0] or 0) / COMMON
+    common = shares.where(F.col("count") >= least).select("word", "share").toArrow()
+    known, known_shares = common["word"].combine_chunks(), common["share"].to_numpy()
+
+    def look_up_piece(texts: pa.Array) -> pa.Array:
+        words, place = _words(texts)
+        coded = words.dictionary_encode()
+        found = pc.index_in(coded.dictionary, value_set=known).fill_null(-1).to_numpy()[coded.indices.to_numpy()]
+        rare = found < 0
+        total = np.bincount(place[~rare], known_shares[found[~rare]], len(texts))
+        starts = np.searchsorted(place[rare], np.arange(len(texts) + 1))
+        return pa.StructArray.from_arrays(
+            [pa.array(np.bincount(place, minlength=len(texts))), pa.array(total),
+             pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words.filter(pa.array(rare)))],
+            names=["n", "known", "rare"])
+
+    @F.arrow_udf("struct<n long, known double, rare array<string>>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        found = [look_up_piece(p["text"]) for p in pieces(pa.record_batch({"text": texts}), "text", PIECE_BYTES)]
+        return pa.chunked_array(found, pa.struct(
+            {"n": pa.int64(), "known": pa.float64(), "rare": pa.list_(pa.string())})).combine_chunks()
+
     # Equal texts have equal means, so rows are told apart by their text alone.
     key = F.struct(F.xxhash64(text_column).alias("hash"), F.length(text_column).alias("length"))
-    # Once for each text, not again for each of its words.
-    keyed = documents.select(key.alias("_key"), _terms(F.col(text_column)).alias("_terms"))
-    found = keyed.select("_key", F.explode("_terms").alias("term")).groupBy("_key", "term").agg(F.count(F.lit(1)).alias("n"))
-    counts = found.groupBy("term").agg(F.sum("n").alias("count"))
-    code = F.col("term").bitwiseAND(F.lit(CODES - 1))
-    codes = counts.groupBy(code.alias("code")).agg(F.sum("count").alias("total"))
-    shares = counts.join(F.broadcast(codes), code == F.col("code")).select(
-        "term", F.log(F.col("count") / F.col("total")).alias("share"))
-    means = found.join(shares, "term").groupBy("_key").agg(
-        (F.sum(F.col("n") * F.col("share")) / F.sum("n")).alias("word_share"))
-    return documents.withColumn("_key", key).join(means, "_key", "left").drop("_key")
+    looked_up = documents.withColumn("_key", key).withColumn(
+        "_words", look_up(F.coalesce(F.col(text_column), F.lit(""))))
+    # Each copy of a text brings all of its rare words, so their mean is that of one copy.
+    rare = looked_up.select("_key", F.size("_words.rare").alias("n"), F.explode("_words.rare").alias("word")).join(
+        shares.select("word", "share"), "word").groupBy("_key").agg((F.avg("share") * F.first("n")).alias("_rare"))
+    return looked_up.join(rare, "_key", "left").withColumn("word_share", F.expr(
+        "(_words.known + coalesce(_rare, 0)) / nullif(_words.n, 0)")).drop("_key", "_words", "_rare")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 
@@ -30,7 +31,7 @@ def test_unseen_texts_score_better_than_their_words_shuffled(spark):
 
     def mean(texts):
         codes, _ = lm_scoring.encode(texts)
-        return lm_scoring.log_probabilities(parameters, codes, np.nonzero(codes != lm_scoring.BLANK)[0]).reshape(-1, 60).mean(1)
+        return lm_scoring.log_probabilities(parameters, codes).reshape(-1, 60).mean(1)
 
     assert (mean(unseen) > mean(shuffled)).mean() >= 0.9
 
@@ -47,11 +48,10 @@ def test_every_word_is_learned(spark):
 
 def test_gradients_lower_the_loss():
     codes, _ = lm_scoring.encode(sentences(200, 4))
-    at = np.nonzero(codes != lm_scoring.BLANK)[0]
     matrix = lm_scoring.new_parameters()
-    before = lm_scoring.log_probabilities(matrix, codes, at).mean()
-    lm_scoring.train(matrix, np.zeros_like(matrix), codes, at)
-    assert lm_scoring.log_probabilities(matrix, codes, at).mean() > before + 1
+    before = lm_scoring.log_probabilities(matrix, codes).mean()
+    lm_scoring.train(matrix, np.zeros_like(matrix), codes)
+    assert lm_scoring.log_probabilities(matrix, codes).mean() > before + 1
 
 
 def test_probabilities_sum_to_one():
@@ -60,7 +60,7 @@ def test_probabilities_sum_to_one():
     total = 0.0
     for code in range(lm_scoring.CODES):
         codes[3] = code
-        total += np.exp(lm_scoring.log_probabilities(matrix, codes, np.array([3]))[0])
+        total += np.exp(lm_scoring.log_probabilities(matrix, codes)[1])
     assert abs(total - 1) < 1e-3
 
 
@@ -90,3 +90,36 @@ def test_words_of_one_code_are_told_apart(spark):
     assert len(found) == len(texts)
     for i, own in enumerate(words):
         assert found[i] is None if not own else np.isclose(found[i], np.mean([np.log(counts[w] / totals[code[w]]) for w in own]))
+
+
+def plain_score(matrix, text, counts):
+    """Every word of a text on its own, in plain arithmetic."""
+    ends = np.cumsum(list(lm_scoring.PARTS.values()))
+    words, places, bias, digits, first_bias, second_bias = (p.astype(float) for p in np.split(matrix, ends[:-1]))
+    own = (text or "").encode().lower().split()
+    codes = [lm_scoring.BLANK] * 2 + [crc32(w) % lm_scoring.CODES for w in own] + [lm_scoring.BLANK] * 2
+    total = 0.0
+    for i, word in enumerate(own):
+        around = [codes[i], codes[i + 1], codes[i + 3], codes[i + 4]]
+        hidden = np.tanh(sum(words[c] * p for c, p in zip(around, places, strict=True)) + bias[0])
+        high, low = divmod(codes[i + 2], 64)
+        first = np.exp(digits[:64] @ hidden + first_bias.ravel())
+        second = np.exp(digits[64:] @ hidden + second_bias.reshape(64, 64)[high])
+        same_code = sum(n for w, n in counts.items() if crc32(w) % lm_scoring.CODES == codes[i + 2])
+        total += np.log(first[high] / first.sum()) + np.log(second[low] / second.sum()) + np.log(counts[word] / same_code)
+    return len(own), total
+
+
+def test_document_scores_equal_plain_arithmetic(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COMMON", 100)  # so that some words are common and some are not
+    texts = [*sentences(40, 6), None, "", " \t", "alone", "alone", "Größe x\u00a0y W1 w1"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in lm_scoring.document_scores(spark, str(tmp_path)).collect()}
+    counts = Counter(w for t in texts for w in (t or "").encode().lower().split())
+    matrix = lm_scoring.fit(spark.read.parquet(str(tmp_path / "documents.parquet")))
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        n, total = plain_score(matrix, text, counts)
+        assert found[i]["n_words"] == n and np.isclose(found[i]["log_likelihood"], total, rtol=1e-4)
+        assert found[i]["mean_log_probability"] is None if not n else np.isclose(found[i]["mean_log_probability"], total / n, rtol=1e-4)
