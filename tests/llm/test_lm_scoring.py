@@ -112,6 +112,7 @@ def plain_score(matrix, text, counts):
 
 def test_document_scores_equal_plain_arithmetic(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lm_scoring, "COMMON", 100)  # so that some words are common and some are not
+    monkeypatch.setattr(lm_scoring, "PIECE_BYTES", 500)  # so that texts are read in several pieces
     texts = [*sentences(40, 6), None, "", " \t", "alone", "alone", "Größe x\u00a0y W1 w1"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     table.write.parquet(str(tmp_path / "documents.parquet"))
