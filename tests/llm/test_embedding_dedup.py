@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from brainframe.llm import embedding_dedup
+from brainframe.session import written_copy
 
 
 def cosine(a, b):
@@ -23,12 +25,13 @@ def sample_vectors():
     return [*vectors, vectors[0], vectors[0], *other_lengths], odd
 
 
-def test_links_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_values", [embedding_dedup.BLOCK_VALUES, 400])
+def test_links_equal_all_pairs(spark, block_values):
     good, odd = sample_vectors()
     ids = [*range(10, 10 + len(good) - 1), 10]  # one id occurs twice
     rows = [(i, v, i % 3) for i, v in zip(ids, good, strict=True)] + [(900 + i, v, 0) for i, v in enumerate(odd)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, kept int")
-    found = embedding_dedup.near_embeddings(table, tile_rows=16).collect()
+    found = embedding_dedup.near_embeddings(table, tile_rows=16, block_values=block_values).collect()
     n = len(good)
     linked = [[i != j and len(good[i]) == len(good[j]) and cosine(good[i], good[j]) >= 0.95 for j in range(n)]
               for i in range(n)]
@@ -57,3 +60,17 @@ def test_rounding_bound_misses_no_pair():
 
 def test_empty_table(spark):
     assert embedding_dedup.near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_are_not_repeated_in_shuffles(spark, monkeypatch):
+    stored = []
+
+    def written(df):
+        stored.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return written_copy(df)
+
+    monkeypatch.setattr(embedding_dedup, "written_copy", written)
+    vectors, _ = sample_vectors()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    embedding_dedup.near_embeddings(table, tile_rows=16, block_values=400).count()
+    assert not any("Generate" in plan for plan in stored)
