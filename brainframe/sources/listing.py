@@ -20,7 +20,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from brainframe.functions import paths as P
 
-FOLDERS_PER_TASK = 32
+FOLDERS_PER_TASK = 32  # at least
+# Starting a task costs as much as listing thousands of files, so a larger tree has larger tasks, not more.
+TASKS_PER_CORE = 8
 BATCH_FILES = 10_000
 # Hadoop writes local paths as file:/x, which others do not read.
 FILE_SCHEME = re.compile(r"^file:/+")
@@ -35,8 +37,8 @@ class Folders(InputPartition):
 
 
 class FileTreeReader(DataSourceReader):
-    def __init__(self, root: str):
-        self.root = FILE_SCHEME.sub("/", root)
+    def __init__(self, root: str, tasks: int):
+        self.root, self.tasks = FILE_SCHEME.sub("/", root), tasks
 
     def _opened(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(self.root)
@@ -44,8 +46,8 @@ class FileTreeReader(DataSourceReader):
     def partitions(self) -> list[Folders]:
         system, root = self._opened()
         below = sorted(f.path for f in system.get_file_info(fs.FileSelector(root)) if f.type == fs.FileType.Directory)
-        return [Folders([], [root]), *(Folders(below[i:i + FOLDERS_PER_TASK], [])
-                                       for i in range(0, len(below), FOLDERS_PER_TASK))]
+        size = max(FOLDERS_PER_TASK, -(-len(below) // self.tasks))
+        return [Folders([], [root]), *(Folders(below[i:i + size], []) for i in range(0, len(below), size))]
 
     def read(self, partition: Folders) -> Iterator[pa.RecordBatch]:
         system, _ = self._opened()
@@ -54,10 +56,10 @@ class FileTreeReader(DataSourceReader):
         while waiting:
             folder = waiting.pop()
             for found in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-                if found.type == fs.FileType.Directory and folder not in flat:
-                    waiting.append(found.path)
-                elif found.type == fs.FileType.File:
+                if found.is_file:
                     files.append((found.path, found.size, found.mtime))
+                elif found.type == fs.FileType.Directory and folder not in flat:
+                    waiting.append(found.path)
                 if len(files) == BATCH_FILES:
                     yield self._batch(files)
                     files = []
@@ -71,7 +73,8 @@ class FileTreeReader(DataSourceReader):
 
 
 class FileTree(DataSource):
-    """``spark.read.format("file_tree").load(root)``: ``(path, length, mtime)`` of every file."""
+    """``spark.read.format("file_tree").option("tasks", n).load(root)``: ``(path, length, mtime)`` of every file,
+    listed by about ``n`` tasks at most."""
 
     @classmethod
     def name(cls) -> str:
@@ -81,13 +84,14 @@ class FileTree(DataSource):
         return "path string, length long, mtime timestamp"
 
     def reader(self, schema) -> FileTreeReader:
-        return FileTreeReader(self.options["path"])
+        return FileTreeReader(self.options["path"], int(self.options["tasks"]))
 
 
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """(id, modal, name, path, length, mtime) for every file below ``root``:
     ``id`` is the folder two levels up (the subject), ``modal`` the file's folder."""
     spark.dataSource.register(FileTree)
-    files = spark.read.format("file_tree").load(root)
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    files = spark.read.format("file_tree").option("tasks", tasks).load(root)
     return files.select(P.parent_segment("path", 2).alias("id"), P.parent_segment("path", 1).alias("modal"),
                         P.file_name("path").alias("name"), "path", "length", "mtime")

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from brainframe.operators import cleaning
 from brainframe.operators.reshape import attach, nest, stack_results, unnest
 from brainframe.sources import read_csv_table, scan_files
+from brainframe.sources.listing import FileTreeReader
 
 
 def test_attach_matches_null_keys(spark):
@@ -49,6 +50,17 @@ def test_scan_files(spark):
                    ("102", "DTI", "data.bval", 0, True)]
 
 
+def test_large_tree_is_listed_by_few_tasks(tmp_path):
+    for i in range(200):
+        (tmp_path / f"s{i}" / "T1").mkdir(parents=True)
+        (tmp_path / f"s{i}" / "T1" / "data.nii").touch()
+    reader = FileTreeReader(str(tmp_path), 2)
+    tasks = reader.partitions()
+    assert len(tasks) == 3  # one of them for the files directly below the root
+    found = [path for task in tasks for batch in reader.read(task) for path in batch["path"].to_pylist()]
+    assert sorted(found) == sorted(str(tmp_path / f"s{i}" / "T1" / "data.nii") for i in range(200))
+
+
 def test_natural_join_on_shared_names(spark):
     from brainframe.operators.reshape import natural_join
 
