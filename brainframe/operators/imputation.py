@@ -48,7 +48,8 @@ def leaf_donors(routed: DataFrame, value: str, tag: int) -> DataFrame:
     ``routed`` holds ROW, the column ``value`` and ``_leaves`` (leaf index per tree).
     ``tag`` makes the draw differ per column and round.
     """
-    observed = routed.where(F.col(value).isNotNull()).select(ROW, value, F.posexplode("_leaves").alias("tree", "leaf"))
+    observed = routed.where(F.col(value).isNotNull()).select(
+        F.xxhash64(ROW).alias("_hash"), value, F.posexplode("_leaves").alias("tree", "leaf"))
     # At most trees x 2^depth rows, set by parameters.
     counted = observed.groupBy("tree", "leaf").count().collect()
     sizes = [[0] * (max((r["leaf"] for r in counted if r["tree"] == t), default=0) + 1)
@@ -77,9 +78,11 @@ def leaf_donors(routed: DataFrame, value: str, tag: int) -> DataFrame:
     groups = F.ceil(F.col("size") / GROUP_DONORS)
     wanted = wanted.select(ROW, "tree", "leaf", (F.col("place") % groups).alias("group"))
     in_leaf = F.ceil(size_of(F.col("tree"), F.col("leaf")) / GROUP_DONORS)
-    # Sorted, so that a repeated task hands out the same values.
-    donors = observed.groupBy("tree", "leaf", F.pmod(F.xxhash64(ROW), in_leaf).alias("group")).agg(
-        F.sort_array(F.collect_list(value)).alias("_donors"))
+    # Equal values are counted before they are gathered. Sorted, so that a repeated task hands out the same values.
+    values = observed.groupBy("tree", "leaf", F.pmod("_hash", in_leaf).alias("group"), value).agg(
+        F.count(F.lit(1)).cast("int").alias("_n"))
+    donors = values.groupBy("tree", "leaf", "group").agg(F.flatten(F.transform(
+        F.sort_array(F.collect_list(F.struct(value, "_n"))), lambda x: F.array_repeat(x[value], x["_n"]))).alias("_donors"))
     return wanted.join(donors, ["tree", "leaf", "group"]).select(
         ROW, F.get("_donors", F.pmod(F.xxhash64(F.lit(tag), F.col(ROW)), F.size("_donors")).cast("int")).alias("fill"))
 
@@ -105,14 +108,13 @@ def impute_chained(df: DataFrame, cols: Sequence[str], iterations: int = 3, tree
 
     def filled(table: DataFrame, fallback: bool) -> DataFrame:
         """``table`` with ``_<column>``: its value, else its latest fill, else the mean."""
-        fills = F.lit(None).cast("map<int,double>")
         if latest:
             stored = spark.read.schema(FILLS).parquet(*latest.values())
-            table = table.join(stored.groupBy(ROW).agg(F.map_from_entries(F.collect_list(F.struct(
-                "column", "fill"))).alias("_fills")), ROW, "left")
-            fills = F.col("_fills")
+            table = table.join(stored.groupBy(ROW).agg(*(
+                F.max(F.when(F.col("column") == cols.index(c), F.col("fill"))).alias(f"_fill_{c}") for c in latest)), ROW, "left")
         return table.withColumns({f"_{c}": F.coalesce(
-            F.col(c), fills[cols.index(c)], F.lit(stats[f"mean_{c}"] if fallback else None)) for c in usable})
+            F.col(c), F.col(f"_fill_{c}") if c in latest else F.lit(None), F.lit(stats[f"mean_{c}"] if fallback else None))
+            for c in usable})
 
     for step in range(iterations * len(gaps)):
         c = gaps[step % len(gaps)]
@@ -125,7 +127,8 @@ def impute_chained(df: DataFrame, cols: Sequence[str], iterations: int = 3, tree
                 featuresCol="_features", labelCol=c, featureSubsetStrategy="sqrt", numTrees=trees, maxDepth=max_depth,
                 minInstancesPerNode=min_leaf, seed=seed + step + 1, leafCol="_leaves_v").fit(table.where(F.col(c).isNotNull()))
             leaves = F.transform(vector_to_array("_leaves_v"), lambda v: v.cast("int"))
-            routed = model.transform(table).select(ROW, c, leaves.alias("_leaves"))
+            # Kept, as the forest would otherwise route a row again for each use of its leaves.
+            routed = model.transform(table).select(ROW, c, leaves.alias("_leaves")).persist()
         else:
             # Nothing to split on: every row shares one leaf with all observed rows.
             table = distinct
@@ -133,6 +136,7 @@ def impute_chained(df: DataFrame, cols: Sequence[str], iterations: int = 3, tree
         fills = leaf_donors(routed, c, seed * 1000 + step + 1)
         path = work_dir(spark, "stages", uuid.uuid4().hex)
         fills.select(ROW, F.lit(cols.index(c)).alias("column"), F.col("fill").cast("double")).write.parquet(path)
+        routed.unpersist()
         table.unpersist()
         if c in latest:
             remove_staged(spark, latest[c])

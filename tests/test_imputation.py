@@ -93,3 +93,16 @@ def test_large_leaves_hand_out_all_donors(spark, monkeypatch):
     counts = [r["count"] for r in fills.groupBy("fill").count().collect()]
     assert len(counts) == 200 and sum(counts) == 5800
     assert max(counts) < 90
+
+
+def test_forest_routes_each_row_once(spark, monkeypatch):
+    kept = []
+    donors = imputation.leaf_donors
+
+    def watched(routed, value, tag):
+        kept.append(routed.storageLevel.useMemory)
+        return donors(routed, value, tag)
+
+    monkeypatch.setattr(imputation, "leaf_donors", watched)
+    impute_chained(_frame(spark, _table(40)[0]), COLS, iterations=1, trees=2)
+    assert kept and all(kept)
