@@ -20,11 +20,10 @@ are joined with the table for the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +41,7 @@ OFFSETS = (-2, -1, 1, 2)
 GAP = 2  # blanks between documents, as many as the window reaches
 ROUNDS = 2
 BATCH = 1024
-COMMON = 1 << 17  # one in so many occurrences makes a word common
+COMMON = 1 << 20  # one in so many occurrences makes a word common
 PIECE_BYTES = 4 << 20  # text held as words at once, but for longer single texts
 RATE = 0.1
 SEED = 5
@@ -183,18 +182,18 @@ def fit(documents: DataFrame, text_column: str = "text", rounds: int = ROUNDS) -
 
 def score(text: Column, matrix: np.ndarray) -> Column:
     """``(n_words, log_likelihood)`` of a text column; 0 and 0 for a text without words or null."""
-    @F.pandas_udf("n_words long, log_likelihood double")
-    def scores(texts: pd.Series) -> pd.DataFrame:
-        def of_piece(some: pa.Array) -> pd.DataFrame:
+    @F.arrow_udf("n_words long, log_likelihood double")
+    def scores(texts: pa.Array) -> pa.Array:
+        def of_piece(some: pa.Array) -> pa.Array:
             codes, lengths = encode(some.to_pylist())
             own = np.repeat(np.arange(len(lengths)), lengths)
-            return pd.DataFrame({"n_words": lengths, "log_likelihood": np.bincount(
-                own, log_probabilities(matrix, codes), len(lengths))})
+            total = np.bincount(own, log_probabilities(matrix, codes), len(lengths))
+            return pa.StructArray.from_arrays([pa.array(lengths), pa.array(total, pa.float64())], names=["n_words", "log_likelihood"])
 
-        batch = pa.record_batch({"text": pa.array(texts.fillna(""), pa.string())})
-        return pd.concat((of_piece(p["text"]) for p in pieces(batch, "text", PIECE_BYTES)), ignore_index=True)
+        found = [of_piece(p["text"]) for p in pieces(pa.record_batch({"text": texts}), "text", PIECE_BYTES)]
+        return pa.chunked_array(found, pa.struct({"n_words": pa.int64(), "log_likelihood": pa.float64()})).combine_chunks()
 
-    return scores(text)
+    return scores(F.coalesce(text, F.lit("")))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -221,12 +220,14 @@ def word_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
         F.sum("n").alias("count")).withColumn("code", F.crc32(F.col("word").cast("binary")) % CODES)
 
 
-def with_word_shares(documents: DataFrame, text_column: str = "text") -> DataFrame:
+def with_word_shares(documents: DataFrame, text_column: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Adds ``word_share``: the mean log share that a text's words have in the occurrences of their codes.
 
     Shares are counted over all rows of ``documents``; null for a text without words. Words
     that make up at least one in ``COMMON`` of all occurrences, so at most that many, are sent to
-    every task; only the others are shuffled with their texts.
+    every task; only the others are shuffled with their texts. ``keep`` names the columns of
+    ``documents`` to return, all by default. They are stored once with what was looked up, so
+    that each text is read and sent to Python once; leave out the texts if they aren't needed.
     """
     counts, _ = staged_copy(word_counts(documents, text_column))
     codes = counts.groupBy("code").agg(F.sum("count").alias("total"))
@@ -244,7 +245,7 @@ def with_word_shares(documents: DataFrame, text_column: str = "text") -> DataFra
         total = np.bincount(place[~rare], known_shares[found[~rare]], len(texts))
         starts = np.searchsorted(place[rare], np.arange(len(texts) + 1))
         return pa.StructArray.from_arrays(
-            [pa.array(np.bincount(place, minlength=len(texts))), pa.array(total),
+            [pa.array(np.bincount(place, minlength=len(texts))), pa.array(total, pa.float64()),
              pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words.filter(pa.array(rare)))],
             names=["n", "known", "rare"])
 
@@ -256,8 +257,9 @@ def with_word_shares(documents: DataFrame, text_column: str = "text") -> DataFra
 
     # Equal texts have equal means, so rows are told apart by their text alone.
     key = F.struct(F.xxhash64(text_column).alias("hash"), F.length(text_column).alias("length"))
-    looked_up = documents.withColumn("_key", key).withColumn(
-        "_words", look_up(F.coalesce(F.col(text_column), F.lit(""))))
+    looked_up, _ = staged_copy(documents.select(
+        *(documents.columns if keep is None else keep), key.alias("_key"),
+        look_up(F.coalesce(F.col(text_column), F.lit(""))).alias("_words")))
     # Each copy of a text brings all of its rare words, so their mean is that of one copy.
     rare = looked_up.select("_key", F.size("_words.rare").alias("n"), F.explode("_words.rare").alias("word")).join(
         shares.select("word", "share"), "word").groupBy("_key").agg((F.avg("share") * F.first("n")).alias("_rare"))
@@ -269,7 +271,7 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document, in all and for each word (null without words)."""
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
     documents = documents.select("doc_id", "text")
-    scored = with_word_shares(documents.withColumn("s", score(F.col("text"), fit(documents))))
+    scored = with_word_shares(documents.withColumn("s", score(F.col("text"), fit(documents))), keep=["doc_id", "s"])
     total = F.col("s.log_likelihood") + F.coalesce(F.col("s.n_words") * F.col("word_share"), F.lit(0.0))
     return scored.select("doc_id", "s.n_words", total.alias("log_likelihood")).withColumn(
         "mean_log_probability", F.expr("log_likelihood / nullif(n_words, 0)"))

@@ -6,6 +6,7 @@ from zlib import crc32
 
 import numpy as np
 
+from brainframe import session
 from brainframe.llm import lm_scoring
 
 
@@ -124,3 +125,20 @@ def test_document_scores_equal_plain_arithmetic(spark, tmp_path, monkeypatch):
         n, total = plain_score(matrix, text, counts)
         assert found[i]["n_words"] == n and np.isclose(found[i]["log_likelihood"], total, rtol=1e-4)
         assert found[i]["mean_log_probability"] is None if not n else np.isclose(found[i]["mean_log_probability"], total / n, rtol=1e-4)
+
+
+def test_each_task_scores_and_looks_up_in_one_python_process(spark, monkeypatch):
+    plans = []
+
+    def staged_copy(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return session.staged_copy(df)
+
+    monkeypatch.setattr(lm_scoring, "staged_copy", staged_copy)
+    table = spark.createDataFrame(list(enumerate(sentences(20, 7))), "doc_id long, text string")
+    scored = table.withColumn("s", lm_scoring.score(table.text, lm_scoring.new_parameters()))
+    found = lm_scoring.with_word_shares(scored, keep=["doc_id", "s"])
+    assert found.columns == ["doc_id", "s", "word_share"] and found.count() == 20
+    # Both functions run in one step, and no later step runs them again.
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [0, 1, 0]
