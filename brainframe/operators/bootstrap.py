@@ -12,7 +12,7 @@ Two resampling schemes:
 * ``multinomial`` draws exactly n rows with replacement per replicate. It is split
   in two exact stages: the replicate's draw counts per chunk (a multinomial over
   chunk sizes, computed per model over one small row per chunk), then the counts
-  within each chunk (a uniform multinomial over its rows).
+  within each chunk (its rows drawn one by one and counted).
 * ``poisson`` gives every row an independent Poisson(1) weight, the usual
   approximation for very large samples; it needs no first stage.
 
@@ -39,8 +39,8 @@ from brainframe.operators import linalg
 CHUNK_ROWS = 200_000
 # Rows of a chunk that are weighted at once.
 ROW_BLOCK = 2000
-# Replicates drawn per block inside a task.
-REPLICATE_BLOCK = 500
+# Replicates drawn per block inside a task; their weights stay in the processor's cache.
+REPLICATE_BLOCK = 100
 
 
 def key_seed(values: Sequence) -> int:
@@ -56,6 +56,17 @@ def moment_names(p: int) -> list[str]:
     return [f"m{i}_{j}" for i, j in upper_pairs(p + 1)]
 
 
+def draw_weights(rng: np.random.Generator, draws: np.ndarray, rows: int) -> np.ndarray:
+    """How often each of ``rows`` equally likely rows is drawn in each replicate.
+
+    Replicate ``i`` draws ``draws[i]`` times. Drawing rows one by one and counting them is
+    several times faster than a multinomial draw, which needs a binomial for every row.
+    """
+    places = rng.integers(0, rows, int(draws.sum()), dtype=np.int32)
+    starts = np.repeat(np.arange(len(draws)) * rows, draws)
+    return np.bincount(starts + places, minlength=len(draws) * rows).reshape(len(draws), rows).astype(float)
+
+
 def _with_chunks(rows: DataFrame, value_cols: Sequence[str], chunks: int) -> DataFrame:
     return rows.withColumn("_chunk", F.pmod(F.xxhash64(*value_cols), F.lit(chunks)).cast("int"))
 
@@ -147,10 +158,9 @@ def replicate_moments(rows: DataFrame, keys: Sequence[str], terms: Sequence[str]
             drawn = rng.multinomial(counts, [len(block) / len(prods) for block in blocks])
             sums = np.zeros((replicates, len(names)))
             for k, block in enumerate(blocks):
-                uniform = np.full(len(block), 1.0 / len(block))
                 for start in range(0, replicates, REPLICATE_BLOCK):
                     part = slice(start, min(start + REPLICATE_BLOCK, replicates))
-                    sums[part] += rng.multinomial(drawn[part, k], uniform).astype(float) @ block
+                    sums[part] += draw_weights(rng, drawn[part, k], len(block)) @ block
             return emit(key_vals, sums, 0)
 
         partial = (data.groupBy(*keys, "_chunk")

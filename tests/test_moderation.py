@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -158,3 +159,21 @@ def test_equal_groups_match_a_full_sort(spark, monkeypatch):
         got = {(r.v, r.id): r.g for r in ranking.equal_groups(table, ["v", "id"], 3, "g").collect()}
         sizes = [count // 3 + (g < count % 3) for g in range(3)]
         assert [got[r] for r in sorted(rows)] == [g for g, n in enumerate(sizes) for _ in range(n)]
+
+
+def test_drawn_weights_cost_little_more_than_their_draws():
+    rng, draws = np.random.default_rng(5), np.full(100, 2000)
+    weights = bootstrap.draw_weights(rng, np.array([0, 5, 70_000]), 7)
+    assert weights.sum(axis=1).tolist() == [0, 5, 70_000]
+    assert (np.abs(weights[2] - 10_000) < 500).all()
+
+    def seconds(draw):
+        times = []
+        for _ in range(7):
+            start = time.process_time()
+            draw()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    uniform = np.full(2000, 1 / 2000)
+    assert seconds(lambda: bootstrap.draw_weights(rng, draws, 2000)) < seconds(lambda: rng.multinomial(draws, uniform)) / 2
